@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.functions.names import fresh_names, qcol
-from snapdiff.operators.latest import ordering
+from snapdiff.operators.latest import ordering, tie_breaker
 
 # Width of the time buckets that split one key's history across tasks.
 DEFAULT_BUCKET_SECONDS = 86_400
@@ -42,7 +42,12 @@ def scd2_versions(
     versions = (
         feed.where(qcol(key).isNotNull() & qcol(ts_col).isNotNull())
         .groupBy(qcol(key).alias("_vk"), qcol(ts_col).alias("_vt"))
-        .agg(F.max_by(F.struct(*[qcol(c) for c in keep_cols]), ordering(tiebreak_cols)).alias(row))
+        .agg(
+            F.max_by(
+                F.struct(*[qcol(c) for c in keep_cols]),
+                ordering([*tiebreak_cols, tie_breaker(feed.select(*[qcol(c) for c in keep_cols]))]),
+            ).alias(row)
+        )
         .select(*[F.col(row).getField(c).alias(c) for c in keep_cols])
     )
     bucket_expr = F.floor(F.unix_micros(qcol(ts_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")

@@ -22,6 +22,15 @@ def ordering(cols: Sequence[str | Column]) -> Column:
     return F.struct(*[qcol(c) if isinstance(c, str) else c for c in cols])
 
 
+def tie_breaker(df: DataFrame) -> Column:
+    """A cheap hash of a row's hashable columns: a last ordering key that makes
+    the choice among rows tied on every real ordering column repeatable."""
+    hashable = [
+        qcol(f.name) for f in df.schema.fields if "map<" not in f.dataType.simpleString()
+    ]
+    return F.xxhash64(*hashable) if hashable else F.lit(0)
+
+
 def latest_per_key(df: DataFrame, key: str, order_cols: Sequence[str | Column]) -> DataFrame:
     """One row per non-NULL ``key``: the row that is greatest by ``order_cols``
     (compared in order, NULL below any value). Rows with a NULL key are left out.
@@ -31,7 +40,11 @@ def latest_per_key(df: DataFrame, key: str, order_cols: Sequence[str | Column])
     picked = (
         df.where(qcol(key).isNotNull())
         .groupBy(qcol(key).alias(row + "_k"))
-        .agg(F.max_by(F.struct(*[qcol(c) for c in df.columns]), ordering(order_cols)).alias(row))
+        .agg(
+            F.max_by(
+                F.struct(*[qcol(c) for c in df.columns]), ordering([*order_cols, tie_breaker(df)])
+            ).alias(row)
+        )
     )
     return picked.select(*[F.col(row).getField(c).alias(c) for c in df.columns])
 
