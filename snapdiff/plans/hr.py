@@ -336,11 +336,13 @@ def csv_snapshot_diff_job(
 ) -> DataFrame:
     """The command-line job over CSV exports: both sides parsed with one
     schema, compared on ``keys``, the audit ordered by the keys (NULL first)."""
-    rows = parse_csv_lines(read_table(spark, folder, "export_lines"), EMPLOYEE_EXPORT_SCHEMA).rows
+    lines = read_table(spark, folder, "export_lines")
     cols = [f.name for f in EMPLOYEE_EXPORT_SCHEMA.fields]
 
     def side(pattern: str) -> DataFrame:
-        return rows.where(F.col("file_name").like(pattern.replace("*", "%"))).select(*cols)
+        # Select the side's files first, so each line is parsed once.
+        picked = lines.where(F.col("file_name").like(pattern.replace("*", "%")))
+        return parse_csv_lines(picked, EMPLOYEE_EXPORT_SCHEMA).rows.select(*cols)
 
     cs = diff(side(prev_files), side(curr_files), list(keys))
     return cs.audit.orderBy(*[F.col(k).asc_nulls_first() for k in cs.keys])

@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 
 # A field: quoted (doubled quotes allowed inside) or unquoted (no comma, no quote).
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
-# A line is well formed when it is a comma-separated sequence of such fields.
-WELL_FORMED = "^" + _FIELD + "(?:," + _FIELD + ")*+$"
 # Every field with the comma before it; a comma is put in front of the line.
 _FIELD_WITH_COMMA = "," + "(" + _FIELD + ")"
 _INTEGER = r"^-?[0-9]+$"
@@ -65,8 +63,9 @@ class ParsedLines:
 def _normalised(raw: Column) -> Column:
     """Text of one raw field: quotes removed and doubled quotes undone for a
     quoted field; NULL for an unquoted empty field or the unquoted word NULL."""
+    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return (
-        F.when(raw.startswith('"'), F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"'))
+        F.when(raw.startswith('"'), inner)
         .when((raw == "") | (raw == NULL_WORD), F.lit(None).cast("string"))
         .otherwise(raw)
     )
@@ -114,25 +113,27 @@ def parse_csv_lines(
     n = len(schema.fields)
     data = lines.where((F.col(line_no_col) != 1) & ~F.col(line_col).rlike(r"^\s*$"))
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col(line_col)), F.lit(_FIELD_WITH_COMMA), 1)
-    well_formed = F.col(line_col).rlike(WELL_FORMED)
+    # Tokenize each line once: exploding a one-element array keeps the
+    # optimizer from inlining the tokenizer into every expression that reads
+    # a field (a generator is a boundary that projections do not collapse into).
     staged = data.select(
-        F.col(file_col),
-        F.col(line_no_col),
-        F.col(line_col),
-        F.when(well_formed, F.transform(fields, _normalised)).alias("_t"),
-        well_formed.alias("_wf"),
+        F.col(file_col), F.col(line_no_col), F.col(line_col), F.explode(F.array(fields)).alias("_fields")
     )
-    texts = [F.try_element_at(F.col("_t"), F.lit(i + 1)) for i in range(n)]
+    # The fields tile a well-formed line exactly; anywhere the pattern had to
+    # skip characters (a stray or unbalanced quote), joining them back differs.
+    well_formed = F.array_join(F.col("_fields"), ",") == F.col(line_col)
+    staged = staged.select(F.col(file_col), F.col(line_no_col), F.col(line_col), F.col("_fields"), well_formed.alias("_wf"))
+    texts = [_normalised(F.try_element_at(F.col("_fields"), F.lit(i + 1))) for i in range(n)]
+    size = F.size("_fields")
     types_ok = F.lit(True)
     for t, f in zip(texts, schema.fields):
         types_ok = types_ok & _check(t, f.dataType, is_key=(f.name == key))
-    size = F.size("_t")
     reason = (
         F.when(~F.col("_wf"), F.lit("malformed quoting"))
         .when(size != n, F.concat(F.lit("expected %d fields, got " % n), size.cast("string")))
         .when(~types_ok, F.lit("field does not parse as its type"))
     )
-    checked = staged.select(F.col(file_col), F.col(line_no_col), F.col(line_col), "_t", reason.alias("_reason"))
+    checked = staged.select(F.col(file_col), F.col(line_no_col), F.col(line_col), "_fields", reason.alias("_reason"))
     rows = checked.where(F.col("_reason").isNull()).select(
         F.col(file_col),
         F.col(line_no_col),
