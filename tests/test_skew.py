@@ -1,0 +1,47 @@
+"""Hot keys: a key with a large share of distinct previous versions is split."""
+
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from snapdiff import diff
+from snapdiff.operators.diff import hot_previous_keys
+
+
+@pytest.fixture
+def skewed(spark):
+    # Key 0 holds most previous rows, all distinct; key 1 holds many copies.
+    prev = spark.range(4000).select(
+        F.when(F.col("id") < 2000, F.lit(0)).when(F.col("id") < 3000, F.lit(1)).otherwise(F.col("id")).alias("k"),
+        F.when(F.col("id") < 2000, F.col("id").cast("string")).otherwise(F.lit("same")).alias("v"),
+    )
+    curr = spark.createDataFrame(
+        [(0, "5"), (0, "nope"), (1, "same"), (3500, "same"), (3501, "other"), (None, "x"), (9999, "new")],
+        "k bigint, v string",
+    )
+    return prev, curr
+
+
+def test_only_distinct_versions_make_a_key_hot(spark, skewed):
+    prev, curr = skewed
+    hot = hot_previous_keys(prev, curr, ["k"], ["_pk0"], "framed", 0.01, 0)
+    assert [r._pk0 for r in hot.collect()] == [0]
+
+
+def test_split_plan_gives_the_same_rows(spark, skewed):
+    prev, curr = skewed
+    plain = diff(prev, curr, "k", split_hot_keys=False).audit
+    split = diff(prev, curr, "k", split_min_rows=0, salt_buckets=8).audit
+    assert "_csalt" in split._jdf.queryExecution().optimizedPlan().toString()
+    got = Counter(tuple(r) for r in split.select("k", "v", "cdc_flag").collect())
+    assert got == Counter(tuple(r) for r in plain.select("k", "v", "cdc_flag").collect())
+    assert got[(0, "5", "NC")] == 1 and got[(0, "5", "U")] == 1999
+    assert got[(0, "nope", "U")] == 2000 and got[(1, "same", "NC")] == 1000
+
+
+def test_counts_with_split_plan(spark, skewed):
+    prev, curr = skewed
+    cs = diff(prev, curr, "k", split_min_rows=0, salt_buckets=8)
+    got = {r.cdc_flag: r[1] for r in cs.weighted.groupBy("cdc_flag").agg(F.sum(cs.weight_col)).collect()}
+    assert got == {"NC": 1 + 1000 + 1, "U": 1999 + 2000 + 1, "I": 2}
