@@ -348,6 +348,30 @@ def csv_snapshot_diff_job(
     return cs.audit.orderBy(*[F.col(k).asc_nulls_first() for k in cs.keys])
 
 
+def csv_export_row_counts(
+    spark: SparkSession,
+    folder: str,
+    prev_files: str = PREV_EXPORT_FILES,
+    curr_files: str = CURR_EXPORT_FILES,
+) -> DataFrame:
+    """What the CSV job reports before comparing: per side, the rows read and
+    the data lines set aside (``side``, ``row_count``, ``quarantined``)."""
+    lines = read_table(spark, folder, "export_lines")
+    side = (
+        F.when(F.col("file_name").like(prev_files.replace("*", "%")), F.lit("prev"))
+        .when(F.col("file_name").like(curr_files.replace("*", "%")), F.lit("curr"))
+    )
+    parsed = parse_csv_lines(lines.where(side.isNotNull()), EMPLOYEE_EXPORT_SCHEMA)
+    good = parsed.rows.groupBy(side.alias("side")).agg(F.count(F.lit(1)).alias("row_count"))
+    bad = parsed.quarantine.groupBy(side.alias("side")).agg(F.count(F.lit(1)).alias("quarantined"))
+    sides = spark.createDataFrame([("prev",), ("curr",)], "side string")
+    return sides.join(good, "side", "left").join(bad, "side", "left").select(
+        "side",
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce("quarantined", F.lit(0)).cast("long").alias("quarantined"),
+    )
+
+
 # --------------------------------------------------------------- table sinks
 
 
