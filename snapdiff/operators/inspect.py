@@ -55,12 +55,10 @@ def change_counts(prev: DataFrame, curr: DataFrame, key_cols, *, with_deletes: b
         counts = counts.unionByName(gone)
         flags.append(DELETE)
     spark = prev.sparkSession
-    all_flags = spark.createDataFrame([(f, i) for i, f in enumerate(flags)], f"{FLAG_COL} string, _ord int")
-    return (
-        all_flags.join(counts, on=FLAG_COL, how="left")
-        .select(FLAG_COL, F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"), "_ord")
-        .orderBy("_ord")
-        .drop("_ord")
+    # Both sides hold at most one row per flag, so broadcasting is bounded.
+    all_flags = spark.createDataFrame([(f,) for f in flags], f"{FLAG_COL} string")
+    return F.broadcast(all_flags).join(F.broadcast(counts), on=FLAG_COL, how="left").select(
+        FLAG_COL, F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
     )
 
 
