@@ -179,14 +179,14 @@ def upsert_latest(
     only after it is complete; a replayed batch id finds its version committed
     and does nothing. Readers use :func:`read_state`.
 
-    The keys of a micro-batch are broadcast (after a size check) to split the
-    stored table into untouched rows, copied without a shuffle, and touched
-    rows, merged with the batch.
+    The keys of a micro-batch split the stored table into untouched rows,
+    copied as they are, and touched rows, merged with the batch; they are
+    broadcast when there are at most ``max_broadcast_keys`` of them.
     """
     spark = feed.sparkSession
     seed_order = _state_order(qcol(ts_col), 0, F.lit(None), F.lit(None))
 
-    if latest_version(spark, root) is None:
+    if latest_version(spark, root) is None:  # first start: write version 0
         seeded = seed.where(qcol(key).isNotNull()).select(
             *[qcol(c) for c in columns], seed_order.alias(_ORDER)
         )
@@ -195,13 +195,15 @@ def upsert_latest(
         _commit(spark, root, 0)
 
     cols = list(columns)
+    known = {"version": latest_version(spark, root)}
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         target = batch_id + 1
-        current = latest_version(batch.sparkSession, root)
-        if current is not None and current >= target:
+        current = known["version"]
+        if current >= target:
             return
-        base = batch.sparkSession.read.parquet(_version_path(root, current))
+        session = batch.sparkSession
+        base = session.read.parquet(_version_path(root, current))
         upd = batch.where(qcol(key).isNotNull()).select(
             *[qcol(c) for c in cols],
             _state_order(qcol(ts_col), 1, qcol(batch_col), qcol(ingest_col)).alias(_ORDER),
@@ -209,12 +211,15 @@ def upsert_latest(
         upd = latest_per_key(upd, key, [_ORDER])
         keys = upd.select(qcol(key).alias("_uk"))
         if keys.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+            # The batch's keys are counted: broadcasting them splits the stored
+            # table into untouched and touched rows with no shuffle of it.
             keys = F.broadcast(keys)
         untouched = base.join(keys, qcol(key) == F.col("_uk"), "left_anti")
         touched = base.join(keys, qcol(key) == F.col("_uk"), "left_semi")
         winners = latest_per_key(touched.unionByName(upd), key, [_ORDER])
         untouched.unionByName(winners).write.mode("overwrite").parquet(_version_path(root, target))
-        _commit(batch.sparkSession, root, target)
+        _commit(session, root, target)
+        known["version"] = target
 
     writer = feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if available_now:
