@@ -7,7 +7,6 @@ multiplicities instead of materialising m x n pairs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession

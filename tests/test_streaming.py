@@ -6,7 +6,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from snapdiff.streaming.feed import (
     change_counts_by_time,
