@@ -37,7 +37,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
 
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(argv)
-    spark = SparkSession.builder.appName("snapdiff").getOrCreate()
+    spark = SparkSession.builder.appName("snapdiff").config("spark.ui.enabled", "false").getOrCreate()
     prev = read_snapshot(spark, args.prev, args.format, schema=args.schema)
     curr = read_snapshot(spark, args.curr, args.format, schema=args.schema)
     keys = [k.strip() for k in args.keys.split(",") if k.strip()]

@@ -32,6 +32,7 @@ from snapdiff.operators.inspect import (
 from snapdiff.operators.latest import keep_latest_rows, latest_per_key
 from snapdiff.operators.merge import apply_changes
 from snapdiff.operators.replay import diff_against_replay, replay_labels
+from snapdiff.operators.report import ordered, row_counts
 from snapdiff.sources.audit_table import append_audit_run, read_audit_run, write_snapshot
 from snapdiff.sources.csv_lines import EMPLOYEE_EXPORT_SCHEMA, parse_csv_lines
 from snapdiff.sources.snapshots import new_work_dir, read_audit, read_table, write_audit
@@ -124,18 +125,14 @@ def feed_batch_diff(spark: SparkSession, folder: str, batch_no: int | None = Non
 
 def staff_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each export (``side``, ``row_count``), every row counted."""
-    prev, curr = staff_snapshots(spark, folder)
-    return prev.agg(F.lit("prev").alias("side"), F.count(F.lit(1)).alias("row_count")).unionByName(
-        curr.agg(F.lit("curr").alias("side"), F.count(F.lit(1)).alias("row_count"))
-    )
+    return row_counts(*staff_snapshots(spark, folder))
 
 
 def staff_audit_top(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` audit rows by ascending key, NULL keys first (a top-k,
     planned as a per-task partial top-k plus one small merge)."""
     prev, curr = staff_snapshots(spark, folder)
-    cs = diff(prev, curr, EMP_KEY)
-    return cs.audit.orderBy(*[F.col(k).asc_nulls_first() for k in cs.keys]).limit(n)
+    return ordered(diff(prev, curr, EMP_KEY).audit, EMP_KEY, n)
 
 
 def staff_change_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,8 +341,7 @@ def csv_snapshot_diff_job(
         picked = lines.where(F.col("file_name").like(pattern.replace("*", "%")))
         return parse_csv_lines(picked, EMPLOYEE_EXPORT_SCHEMA).rows.select(*cols)
 
-    cs = diff(side(prev_files), side(curr_files), list(keys))
-    return cs.audit.orderBy(*[F.col(k).asc_nulls_first() for k in cs.keys])
+    return ordered(diff(side(prev_files), side(curr_files), list(keys)).audit, list(keys))
 
 
 def csv_export_row_counts(
