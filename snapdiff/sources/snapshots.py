@@ -67,17 +67,17 @@ def scratch_root(spark: SparkSession) -> str:
     Clusters name it with ``spark.checkpoint.dir``. Only when that is unset, as in
     a local session, a folder under the system temporary area is chosen and set.
     """
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="snapdiff-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return jsc.sc().getCheckpointDir().get()
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
