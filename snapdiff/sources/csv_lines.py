@@ -123,8 +123,21 @@ def parse_csv_lines(
     # skip characters (a stray or unbalanced quote), joining them back differs.
     well_formed = F.array_join(F.col("_fields"), ",") == F.col(line_col)
     staged = staged.select(F.col(file_col), F.col(line_no_col), F.col(line_col), F.col("_fields"), well_formed.alias("_wf"))
-    texts = [_normalised(F.try_element_at(F.col("_fields"), F.lit(i + 1))) for i in range(n)]
-    size = F.size("_fields")
+    # Normalise every field once, behind a second one-row generator, so the
+    # validity filter and the typed projection both read plain struct fields.
+    normalised = F.struct(
+        *[_normalised(F.try_element_at(F.col("_fields"), F.lit(i + 1))).alias(f"t{i}") for i in range(n)]
+    )
+    staged = staged.select(
+        F.col(file_col),
+        F.col(line_no_col),
+        F.col(line_col),
+        F.col("_wf"),
+        F.size("_fields").alias("_n"),
+        F.explode(F.array(normalised)).alias("_t"),
+    )
+    texts = [F.col("_t").getField(f"t{i}") for i in range(n)]
+    size = F.col("_n")
     types_ok = F.lit(True)
     for t, f in zip(texts, schema.fields):
         types_ok = types_ok & _check(t, f.dataType, is_key=(f.name == key))
@@ -133,7 +146,7 @@ def parse_csv_lines(
         .when(size != n, F.concat(F.lit("expected %d fields, got " % n), size.cast("string")))
         .when(~types_ok, F.lit("field does not parse as its type"))
     )
-    checked = staged.select(F.col(file_col), F.col(line_no_col), F.col(line_col), "_fields", reason.alias("_reason"))
+    checked = staged.select(F.col(file_col), F.col(line_no_col), F.col(line_col), "_t", reason.alias("_reason"))
     rows = checked.where(F.col("_reason").isNull()).select(
         F.col(file_col),
         F.col(line_no_col),
