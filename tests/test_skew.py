@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdiff import diff
-from snapdiff.operators.diff import hot_previous_keys
+from snapdiff.operators.diff import hot_key_candidates
 
 
 @pytest.fixture
@@ -23,10 +23,20 @@ def skewed(spark):
     return prev, curr
 
 
-def test_only_distinct_versions_make_a_key_hot(spark, skewed):
+def test_candidates_come_from_row_counts(spark, skewed):
     prev, curr = skewed
-    hot = hot_previous_keys(prev, curr, ["k"], ["_pk0"], "framed", 0.01, 0)
-    assert [r._pk0 for r in hot.collect()] == [0]
+    cands = hot_key_candidates(prev, curr, ["k"], ["_pk0"], 0.01, 0)
+    assert sorted(r._pk0 for r in cands.collect()) == [0, 1]
+    assert hot_key_candidates(prev, curr, ["k"], ["_pk0"], 0.01, 10**9) is None
+
+
+def test_only_distinct_versions_are_split(spark, skewed):
+    prev, curr = skewed
+    plan = diff(prev, curr, "k", split_min_rows=0, salt_buckets=8).audit._jdf.queryExecution().optimizedPlan().toString()
+    assert "_csalt" in plan
+    copies_only = prev.where("k <> 0")
+    plan = diff(copies_only, curr, "k", split_min_rows=0).audit._jdf.queryExecution().optimizedPlan().toString()
+    assert "_csalt" not in plan
 
 
 def test_split_plan_gives_the_same_rows(spark, skewed):
