@@ -333,7 +333,9 @@ def read_latest(spark: SparkSession, root: str, group_cols: Sequence[str]) -> Da
 
 def dropped_late_rows(query: StreamingQuery) -> list[tuple[int, int]]:
     """(batch id, rows dropped by the watermark) for the query's recent
-    micro-batches, from its progress reports."""
+    micro-batches, from its progress reports. Spark checks lateness after each
+    task has combined rows of equal grouping key (event time and flag), so
+    such rows count once."""
     out = []
     for p in query.recentProgress:
         dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
