@@ -74,7 +74,13 @@ def write_append(
 
 
 def first_copies(
-    feed: DataFrame, record_cols: Sequence[str], order_cols: Sequence[str]
+    feed: DataFrame,
+    record_cols: Sequence[str],
+    order_cols: Sequence[str],
+    *,
+    expire_after_seconds: int | None = None,
+    arrival_col: str | None = None,
+    arrival_delay: str = "1 day",
 ) -> DataFrame:
     """Pass each distinct record (equal in ``record_cols``, NULLs equal) once:
     the copy with the smallest ``order_cols`` among those of the micro-batch
@@ -83,6 +89,13 @@ def first_copies(
     Records are keyed by the SHA-256 of their framed values, so the state store
     holds one small entry per distinct record. Choosing among copies of one
     micro-batch is the only work done in Python, per group of copies.
+
+    By default a record is remembered for ever. With ``expire_after_seconds``
+    and an arrival-time column, the stream gets a watermark on that column
+    (rows more than ``arrival_delay`` behind the newest arrival are dropped as
+    late) and a record is forgotten once the watermark passes its first
+    arrival plus the expiry, which bounds the state by the feed's recent volume;
+    a copy arriving after that passes again.
     """
     types = {f.name: f.dataType for f in feed.schema.fields}
     dk = fresh_name("_record_digest", feed.columns)
@@ -90,9 +103,19 @@ def first_copies(
     out_schema = T.StructType([f for f in feed.schema.fields])
     out_cols = list(feed.columns)
     order = list(order_cols)
+    expiring = expire_after_seconds is not None
+    if expiring:
+        if arrival_col is None:
+            raise ValueError("expire_after_seconds needs arrival_col")
+        keyed = keyed.withWatermark(arrival_col, arrival_delay)
+
+    ttl_ms = (expire_after_seconds or 0) * 1000
 
     def pick_first(key, pdfs, state):
-        if state.exists:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists and not (expiring and state.get[0] + ttl_ms <= state.getCurrentWatermarkMs()):
             for _ in pdfs:
                 pass
             return
@@ -100,11 +123,15 @@ def first_copies(
         if pdf.empty:
             return
         first = pdf.sort_values(order, kind="stable", na_position="last").head(1)
-        state.update((True,))
+        arrived_ms = int(pd.Timestamp(first[arrival_col].iloc[0]).timestamp() * 1000) if expiring else 0
+        state.update((arrived_ms,))
+        if expiring:
+            state.setTimeoutTimestamp(arrived_ms + ttl_ms)
         yield first[out_cols]
 
+    timeout = GroupStateTimeout.EventTimeTimeout if expiring else GroupStateTimeout.NoTimeout
     return keyed.groupBy(dk).applyInPandasWithState(
-        pick_first, out_schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+        pick_first, out_schema, "first_arrival_ms long", "append", timeout
     )
 
 

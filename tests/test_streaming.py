@@ -119,3 +119,22 @@ def test_daily_counts_drop_late_rows(spark, prev, workdir):
     # 11:00 is late, the one at 13:00 is not. Batch 3 keeps the same watermark.
     assert got == {(10, "U"): 1, (1, "I"): 1, (7, "I"): 2}
     assert sum(d for _, d in dropped_late_rows(q)) == 1
+
+
+def test_first_copies_can_forget_old_records(spark, workdir):
+    src = os.path.join(workdir, "feed")
+    stage(spark, src, {
+        1: [(1, ts(1), 1, "ann", ts(1))],
+        2: [(2, ts(2), 1, "ann", ts(1))],
+        3: [(3, ts(20), 2, "bob", ts(1))],
+        4: [(4, ts(21), 1, "ann", ts(1))],
+    })
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    firsts = first_copies(
+        stream(spark, src), RECORD, ["batch_no", "ingested_at"],
+        expire_after_seconds=7 * 86400, arrival_col="ingested_at", arrival_delay="1 hour",
+    )
+    write_append(firsts, out, ck).awaitTermination()
+    got = sorted((r.batch_no, r.emp_id) for r in spark.read.parquet(out).collect())
+    # ann is repeated within a week (dropped), then again after three weeks (passes).
+    assert got == [(1, 1), (3, 2), (4, 1)]
