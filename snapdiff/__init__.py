@@ -7,6 +7,7 @@ fingerprints and one distributed join built only from Spark's DataFrame API.
 """
 
 from snapdiff.functions.fingerprint import digest_hex, with_fingerprint
+from snapdiff.operators.approx import approx_distinct, approx_hot_keys, approx_update_share
 from snapdiff.operators.diff import (
     DELETE,
     FLAG_COL,
@@ -21,6 +22,19 @@ from snapdiff.operators.diff import (
     run_cdc,
     validate_inputs,
 )
+from snapdiff.operators.history import scd2_versions
+from snapdiff.operators.inspect import (
+    change_counts,
+    changed_columns,
+    column_change_counts,
+    key_audit,
+    legacy_digest_misses,
+    schema_drift,
+)
+from snapdiff.operators.latest import keep_latest_rows, latest_per_key
+from snapdiff.operators.merge import apply_changes
+from snapdiff.operators.replay import diff_against_replay, replay_labels
+from snapdiff.operators.report import audit_table, ordered, row_counts
 
 __all__ = [
     "DELETE",
@@ -31,10 +45,28 @@ __all__ = [
     "UPDATE",
     "ChangeSet",
     "align",
+    "apply_changes",
+    "approx_distinct",
+    "approx_hot_keys",
+    "approx_update_share",
+    "audit_table",
+    "change_counts",
+    "changed_columns",
+    "column_change_counts",
     "diff",
+    "diff_against_replay",
     "digest_hex",
     "fingerprint_index",
+    "keep_latest_rows",
+    "key_audit",
+    "latest_per_key",
+    "legacy_digest_misses",
+    "ordered",
+    "replay_labels",
+    "row_counts",
     "run_cdc",
+    "scd2_versions",
+    "schema_drift",
     "validate_inputs",
     "with_fingerprint",
 ]
