@@ -138,3 +138,15 @@ def test_first_copies_can_forget_old_records(spark, workdir):
     got = sorted((r.batch_no, r.emp_id) for r in spark.read.parquet(out).collect())
     # ann is repeated within a week (dropped), then again after three weeks (passes).
     assert got == [(1, 1), (3, 2), (4, 1)]
+
+
+def test_stream_arguments_are_checked(spark, prev, workdir):
+    from snapdiff import diff
+
+    src = os.path.join(workdir, "feed")
+    stage(spark, src, {1: [(1, ts(2), 1, "ann", ts(1))]})
+    feed = stream(spark, src).drop("ingested_at", "batch_no")
+    with pytest.raises(ValueError, match="bounded"):
+        diff(prev, feed, "emp_id", with_deletes=True)
+    with pytest.raises(ValueError, match="bounded"):
+        diff(feed, prev, "emp_id")
