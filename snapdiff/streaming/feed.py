@@ -17,6 +17,7 @@ replay of the same batch id overwrites.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 import pandas as pd
@@ -152,35 +153,50 @@ def _state_order(ts, source: int, batch, ingest):
     )
 
 
-def _version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/data/v={version}"
+def _attempt_path(root: str, version: int) -> str:
+    """A fresh folder for one attempt at writing ``version``; never reused."""
+    return f"{root.rstrip('/')}/data/v={version}/attempt={uuid.uuid4().hex}"
 
 
 def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/_versions"
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Newest committed version of a state table, or None before seeding."""
+def _committed(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """(version, folder) of the newest committed version, or None."""
     try:
-        row = spark.read.parquet(_log_path(root)).agg(F.max(_VERSION)).first()
+        log = spark.read.parquet(_log_path(root))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
-    return None if row is None else row[0]
+    row = log.agg(F.max_by(F.struct(_VERSION, "path"), F.col(_VERSION)).alias("v")).first()
+    return None if row is None or row.v is None else (row.v[_VERSION], row.v["path"])
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Newest committed version of a state table, or None before seeding."""
+    found = _committed(spark, root)
+    return None if found is None else found[0]
 
 
-def _commit(spark: SparkSession, root: str, version: int) -> None:
-    spark.createDataFrame([(version,)], f"{_VERSION} long").write.mode("append").parquet(_log_path(root))
+def _write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write one version to a fresh folder, then commit it to the log. A crash
+    before the commit leaves a folder no reader looks at."""
+    path = _attempt_path(root, version)
+    df.write.mode("errorifexists").parquet(path)
+    df.sparkSession.createDataFrame([(version, path)], f"{_VERSION} long, path string").write.mode(
+        "append"
+    ).parquet(_log_path(root))
+    return path
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
     """The current rows of a state table (its newest committed version)."""
-    v = latest_version(spark, root)
-    if v is None:
+    found = _committed(spark, root)
+    if found is None:
         raise ValueError(f"no committed state table at {root}")
-    return spark.read.parquet(_version_path(root, v)).drop(_ORDER)
+    return spark.read.parquet(found[1]).drop(_ORDER)
 
 
 def upsert_latest(
@@ -202,9 +218,10 @@ def upsert_latest(
     Seeded with the seed's newest row per key; each micro-batch then upserts
     by the order (time, feed over seed, batch, ingest time), NULL time lowest,
     so a late row older than the stored one changes nothing. Version n+1 is
-    written from version n in one job and committed to a small version log
-    only after it is complete; a replayed batch id finds its version committed
-    and does nothing. Readers use :func:`read_state`.
+    written from version n into a fresh folder and committed to a small
+    version log only after it is complete; a replayed batch id finds its
+    version committed and does nothing, and nothing is ever overwritten.
+    Readers use :func:`read_state`.
 
     The keys of a micro-batch split the stored table into untouched rows,
     copied as they are, and touched rows, merged with the batch; they are
@@ -213,24 +230,22 @@ def upsert_latest(
     spark = feed.sparkSession
     seed_order = _state_order(qcol(ts_col), 0, F.lit(None), F.lit(None))
 
-    if latest_version(spark, root) is None:  # first start: write version 0
+    known = {"committed": _committed(spark, root)}
+    if known["committed"] is None:  # first start: write version 0
         seeded = seed.where(qcol(key).isNotNull()).select(
             *[qcol(c) for c in columns], seed_order.alias(_ORDER)
         )
-        first = latest_per_key(seeded, key, [_ORDER])
-        first.write.mode("overwrite").parquet(_version_path(root, 0))
-        _commit(spark, root, 0)
+        known["committed"] = (0, _write_version(latest_per_key(seeded, key, [_ORDER]), root, 0))
 
     cols = list(columns)
-    known = {"version": latest_version(spark, root)}
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         target = batch_id + 1
-        current = known["version"]
+        current, current_path = known["committed"]
         if current >= target:
             return
         session = batch.sparkSession
-        base = session.read.parquet(_version_path(root, current))
+        base = session.read.parquet(current_path)
         upd = batch.where(qcol(key).isNotNull()).select(
             *[qcol(c) for c in cols],
             _state_order(qcol(ts_col), 1, qcol(batch_col), qcol(ingest_col)).alias(_ORDER),
@@ -244,9 +259,7 @@ def upsert_latest(
         untouched = base.join(keys, qcol(key) == F.col("_uk"), "left_anti")
         touched = base.join(keys, qcol(key) == F.col("_uk"), "left_semi")
         winners = latest_per_key(touched.unionByName(upd), key, [_ORDER])
-        untouched.unionByName(winners).write.mode("overwrite").parquet(_version_path(root, target))
-        _commit(session, root, target)
-        known["version"] = target
+        known["committed"] = (target, _write_version(untouched.unionByName(winners), root, target))
 
     writer = feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -310,11 +323,18 @@ def write_updates(
     counts: DataFrame, root: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
     """Sink for an update-mode aggregation: each micro-batch's changed rows go
-    to their own folder, replaced if the batch is replayed. :func:`read_latest`
-    gives the current value of every group."""
+    to a fresh folder, committed to a log once written, so a replayed batch
+    never mixes with a half-written attempt and nothing is overwritten.
+    :func:`read_latest` gives the current value of every group."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+        attempt = "a" + uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(
+            f"{root.rstrip('/')}/data/batch_id={batch_id}/attempt={attempt}"
+        )
+        batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").write.mode(
+            "append"
+        ).parquet(f"{root.rstrip('/')}/_commits")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -349,9 +369,16 @@ def start_single_watermark(writer, spark: SparkSession) -> StreamingQuery:
 
 
 def read_latest(spark: SparkSession, root: str, group_cols: Sequence[str]) -> DataFrame:
-    """Newest value of each group written by :func:`write_updates`."""
-    rows = spark.read.parquet(root)
-    value_cols = [c for c in rows.columns if c not in group_cols and c != "batch_id"]
+    """Newest value of each group written by :func:`write_updates`, from
+    committed attempts only (one per batch id)."""
+    base = root.rstrip("/")
+    committed = (
+        spark.read.parquet(f"{base}/_commits")
+        .groupBy("batch_id")
+        .agg(F.max("attempt").alias("attempt"))
+    )
+    rows = spark.read.parquet(f"{base}/data").join(committed, ["batch_id", "attempt"], "left_semi")
+    value_cols = [c for c in rows.columns if c not in group_cols and c not in ("batch_id", "attempt")]
     best = rows.groupBy(*[qcol(c) for c in group_cols]).agg(
         F.max_by(F.struct(*[qcol(c) for c in value_cols]), F.col("batch_id")).alias("_v")
     )
