@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from snapdiff import diff
 from snapdiff.operators.merge import apply_changes
-from snapdiff.sources.audit_table import append_audit_run, read_audit_run, write_snapshot
+from snapdiff.sources.audit_table import append_audit_run, read_audit_run, read_audit_table, write_snapshot
 from snapdiff.sources.snapshots import read_audit, read_snapshot, write_audit
 
 
@@ -57,6 +57,17 @@ def test_append_is_idempotent_per_run(spark, pair, workdir):
     assert r1.count() == 4
     assert r1.select("load_timestamp").distinct().count() == 1
     assert read_audit_run(spark, table, "r0").count() == 1
+    assert read_audit_table(spark, table).groupBy("run_id").count().count() == 2
+    assert r1.columns[-1] == "run_id"
+
+
+def test_partial_attempt_is_invisible(spark, pair, workdir):
+    table = os.path.join(workdir, "audits")
+    append_audit_run(diff(*pair, "id").audit, table, "r1")
+    # An attempt whose files exist but that never reached the commit log.
+    stray = os.path.join(table, "data", "attempt=aunfinished")
+    diff(*pair, "id").audit.withColumn("run_id", F.lit("r1")).write.parquet(stray)
+    assert read_audit_run(spark, table, "r1").count() == 4
 
 
 def test_apply_changes_upserts_and_keeps_absent_keys(spark, pair):
