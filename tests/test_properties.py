@@ -61,3 +61,19 @@ def test_row_order_and_column_order_do_not_matter(spark, prev, curr):
     base = Counter(as_tuple(r) for r in diff(p, c, "k").audit.collect())
     shuffled = p.select("c", "b", "a", "k").orderBy("a")
     assert Counter(as_tuple(r) for r in diff(shuffled, c.orderBy("b"), "k").audit.collect()) == base
+
+
+values = st.tuples(texts, texts, nums, arrays)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=st.lists(st.tuples(values, values), min_size=1, max_size=6))
+def test_framed_digest_equal_exactly_when_values_equal(spark, pairs):
+    from snapdiff import with_fingerprint
+
+    flat = [(i, side) + v for i, (a, b) in enumerate(pairs) for side, v in ((0, a), (1, b))]
+    df = spark.createDataFrame(flat, "i int, side int, a string, b string, n bigint, c array<string>")
+    got = {(r.i, r.side): r.row_hash for r in with_fingerprint(df, ["a", "b", "n", "c"]).collect()}
+    for i, (a, b) in enumerate(pairs):
+        same = frozen([a])[0] == frozen([b])[0]
+        assert (got[(i, 0)] == got[(i, 1)]) == same

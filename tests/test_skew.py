@@ -55,3 +55,19 @@ def test_counts_with_split_plan(spark, skewed):
     cs = diff(prev, curr, "k", split_min_rows=0, salt_buckets=8)
     got = {r.cdc_flag: r[1] for r in cs.weighted.groupBy("cdc_flag").agg(F.sum(cs.weight_col)).collect()}
     assert got == {"NC": 1 + 1000 + 1, "U": 1999 + 2000 + 1, "I": 2}
+
+
+def test_split_plan_on_staff_snapshots(spark):
+    from frames import data_dir
+
+    folder = data_dir("sf0.01")
+    prev = spark.read.parquet(f"{folder}/staff_prev.parquet")
+    curr = spark.read.parquet(f"{folder}/staff_curr.parquet")
+    plain = diff(prev, curr, "emp_id", split_hot_keys=False).audit
+    # A tiny share makes every repeated key a candidate, forcing the salted join.
+    split = diff(prev, curr, "emp_id", split_min_rows=0, hot_share=0.0003, salt_buckets=4).audit
+    assert "_csalt" in split._jdf.queryExecution().optimizedPlan().toString()
+    cols = ["emp_id", "first_name", "salary", "updated_at", "cdc_flag"]
+    assert Counter(tuple(r) for r in split.select(*cols).collect()) == Counter(
+        tuple(r) for r in plain.select(*cols).collect()
+    )
