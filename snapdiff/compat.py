@@ -1,10 +1,10 @@
-"""Names of the original library's API, for callers moving over.
+"""The classic three-output change-capture interface, for callers built on it.
 
 ``run_cdc`` returns the three outputs (inserts, updates, unchanged);
-``compute_row_hash`` appends the legacy pipe-joined digest, which equals digests
-stored by older jobs; ``get_non_key_cols`` and ``validate_inputs`` behave as
-before (the latter also rejects current columns missing from the previous
-table and the reserved output names).
+``compute_row_hash`` appends the legacy pipe-joined digest, which equals
+digests stored by older jobs; ``get_non_key_cols`` lists the payload columns;
+``validate_inputs`` checks arguments (and also rejects current columns missing
+from the previous table and the reserved output names).
 """
 
 from __future__ import annotations
