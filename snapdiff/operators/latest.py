@@ -54,15 +54,19 @@ def keep_latest_rows(df: DataFrame, key: str, ts_col: str) -> DataFrame:
     (NULL lowest; several distinct rows tied on it are all kept). Rows with a
     NULL key are kept, each distinct row once.
 
-    Plan: exact copies collapse first, grouped by (key, whole-row digest) with
-    partial aggregation; the per-key maximum is a narrow aggregate; the distinct
-    rows are then semi-joined to it on (key, time), which spreads a hot key over
-    its distinct times.
+    Plan: exact copies collapse first, grouped by the whole row (by a row digest
+    when a column is a map) with partial aggregation; the per-key maximum is a
+    narrow aggregate; the distinct rows are then semi-joined to it on (key,
+    time), which spreads a hot key over its distinct times.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     d, mx = fresh_names(["_row_digest", "_max_ts"], df.columns)
-    with_d = df.withColumn(d, digest_bin([(qcol(c), types[c]) for c in df.columns]))
-    distinct_rows = with_d.dropDuplicates([key, d])
+    if any("map<" in t.simpleString() for t in types.values()):
+        # Maps cannot be grouped on; compare rows through their framed digest.
+        with_d = df.withColumn(d, digest_bin([(qcol(c), types[c]) for c in df.columns]))
+        distinct_rows = with_d.dropDuplicates([key, d]).drop(d)
+    else:
+        distinct_rows = df.dropDuplicates()
     maxes = distinct_rows.where(qcol(key).isNotNull()).groupBy(qcol(key).alias("_mk")).agg(
         F.max(qcol(ts_col)).alias(mx)
     )
@@ -72,4 +76,4 @@ def keep_latest_rows(df: DataFrame, key: str, ts_col: str) -> DataFrame:
         how="left_semi",
     )
     null_keyed = distinct_rows.where(qcol(key).isNull())
-    return keyed.unionByName(null_keyed).drop(d)
+    return keyed.unionByName(null_keyed)
