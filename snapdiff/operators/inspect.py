@@ -163,13 +163,17 @@ def key_audit(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """NULL and repeated keys of one table: ``table_name``, the key,
     ``row_count`` and ``distinct_rows`` (distinct whole rows, NULLs equal).
 
-    Rows reduce to (key, whole-row digest) with partial aggregation first, so a
+    Rows reduce to distinct whole rows with partial aggregation first, so a
     key that holds a large share of the table is counted map-side.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    d = fresh_names(["_row_digest"], df.columns)[0]
-    per_row = df.select(qcol(key), digest_bin([(qcol(c), types[c]) for c in df.columns]).alias(d))
-    per_digest = per_row.groupBy(key, d).agg(F.count(F.lit(1)).alias("_n"))
+    if any("map<" in t.simpleString() for t in types.values()):
+        # Maps cannot be grouped on; group by a framed digest of the row.
+        d = fresh_names(["_row_digest"], df.columns)[0]
+        per_row = df.select(qcol(key), digest_bin([(qcol(c), types[c]) for c in df.columns]).alias(d))
+        per_digest = per_row.groupBy(qcol(key), F.col(d)).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        per_digest = df.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_digest.groupBy(key).agg(
         F.sum("_n").cast("long").alias("row_count"), F.count(F.lit(1)).cast("long").alias("distinct_rows")
     )
