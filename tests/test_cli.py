@@ -31,3 +31,20 @@ def test_compat_names(spark):
     assert h == "cc4eae2acabc0691c49dd490127339eabc605adc360aa7d0bfa967585de3d80a"
     ins, upd, same = run_cdc(df, df, ["id"])
     assert (ins.count(), upd.count(), same.count()) == (0, 0, 1)
+
+
+def test_cli_prints_audit_in_key_order(spark, workdir, capsys):
+    prev, curr = os.path.join(workdir, "prev.csv"), os.path.join(workdir, "curr.csv")
+    write(prev, "emp_id,name\n2,Bob\n")
+    write(curr, "emp_id,name\n3,Cy\n2,Rob\n")
+    assert cli.main(["--prev", prev, "--curr", curr, "--schema", "emp_id bigint, name string", "--show", "5"]) == 0
+    out = capsys.readouterr().out
+    assert out.index("Rob") < out.index("Cy")
+
+
+def test_work_folders_live_under_the_checkpoint_folder(spark):
+    from snapdiff.sources.snapshots import new_work_dir, scratch_root
+
+    root = scratch_root(spark)
+    a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
+    assert a != b and a.startswith(root.rstrip("/")) and b.startswith(root.rstrip("/"))
