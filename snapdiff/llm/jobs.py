@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdiff.llm.chat import format_conversations
+from snapdiff.llm.classes import fit_classes, score_texts
+from snapdiff.llm.licenses import scan_licenses
 from snapdiff.llm.mixing import mix_sources, word_count
 from snapdiff.llm.packing import as_bytes, pack_documents
 from snapdiff.llm.quality import fit_quality, score_quality
@@ -63,3 +66,23 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the group of near-duplicates it belongs to."""
     groups = simhash_groups(table(spark, folder, "documents"), shingle_words=3, max_bits=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def class_ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, learned from those outside the held-out fold."""
+    docs, held_out = table(spark, folder, "documents").select("doc_id", "text"), in_fold("doc_id", 7)
+    model, words = fit_classes(docs.where(~held_out))
+    return score_texts(docs, (model, words)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every turn of all conversations with its repair and its rendered fragment."""
+    return format_conversations(table(spark, folder, "conversations"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document says about its licence."""
+    found = scan_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})

@@ -56,9 +56,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = BL
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def single_spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same rows with every run of blanks as one space and none at the start."""
-    inside = ~BLANK[data]
+def single_spaced(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """The same rows with every run of separators as one space and none at the start."""
+    inside = ~separator[data]
     keep = inside.copy()
     keep[1:] |= inside[:-1]
     first = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -68,8 +68,8 @@ def single_spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def words_as_array(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Words as an Arrow array of bytes."""
+    """Words as an Arrow array of strings."""
     lengths = ends - starts
     places = np.concatenate(([0], np.cumsum(lengths)))
     taken = np.repeat(starts - places[:-1], lengths) + np.arange(places[-1])
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data[taken])])
+    return pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data[taken])])
