@@ -11,8 +11,10 @@ from pyspark.sql import types as T
 
 from snapdiff.llm.chat import format_conversations
 from snapdiff.llm.classes import fit_classes, score_texts
+from snapdiff.llm.forest import near_vectors
 from snapdiff.llm.licenses import scan_licenses
 from snapdiff.llm.mixing import mix_sources, word_count
+from snapdiff.llm.nearest import nearest_vectors
 from snapdiff.llm.packing import as_bytes, pack_documents
 from snapdiff.llm.quality import fit_quality, score_quality
 from snapdiff.llm.simhash import simhash_groups
@@ -86,3 +88,14 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """What every document says about its licence."""
     found = scan_licenses(table(spark, folder, "documents").select("doc_id", "text"))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's near-duplicates of the same label: how many, their group, and the one to keep."""
+    return near_vectors(table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def neighbours_of_every_fiftieth(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of those whose id is divisible by 50, among all."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
