@@ -52,7 +52,7 @@ class Block:
 
 def token_blocks(texts: pa.Array) -> Iterator[Block]:
     """Lower-cased words of each text in order, closed by an end."""
-    for row, offsets, data in row_blocks(texts, max_bytes=16 << 20, max_rows=1 << 16):
+    for row, offsets, data in row_blocks(texts, max_bytes=6 << 20, max_rows=1 << 16):
         data = LOWER[data]
         starts, ends, bounds = word_spans(data, offsets)
         coded = words_as_array(data, starts, ends).dictionary_encode()

@@ -11,10 +11,11 @@ from snapdiff.sources.snapshots import scratch_root
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """One row (``node``, ``root``) for every node that occurs in a link.
 
-    Nodes of one component share a root, which is one of them. Each pass gives every
-    node a random priority, merges it into the first of its neighbours and itself, and
-    keeps only the links between merged nodes, so the graph shrinks by a constant
-    factor a pass even when it is one long chain. A node with very many links is a
+    Nodes of one component share a root, which is one of them. Each pass merges every node
+    into the first of its neighbours and itself, and keeps only the links between merged
+    nodes. First is in turn the smallest node, which ends groups around a smallest member
+    at once, and the first in a random order, which shrinks the graph by a constant factor
+    even when it is one long chain. A node with very many links is a
     partly aggregated minimum and a join against a table with one row per node, which
     adaptive execution can split. Links with a null end and links of a node to itself
     join nothing; an empty table gives an empty result.
@@ -25,7 +26,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     turn = 0
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        rank = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("rank"), F.col(c).alias("to"))
+        chance = lambda c: F.xxhash64(F.col(c), F.lit(turn)) if turn % 2 else F.lit(0).cast("long")
+        rank = lambda c: F.struct(chance(c).alias("rank"), F.col(c).alias("to"))
         first = both.groupBy("a").agg(F.min(rank("b")).alias("best"))
         moves = first.select(F.col("a").alias("from"), F.least("best", rank("a"))["to"].alias("to")).checkpoint()
         roots = (

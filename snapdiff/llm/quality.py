@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from snapdiff.llm.texts import row_blocks, word_spans, words_as_array
 
 #: Hashed pairs of neighbouring bytes; one more term holds the repetition of words.
-PAIR_TERMS = 2048
+PAIR_TERMS = 1024
 
 #: Weight of the repetition term against all byte pairs together.
 REPETITION_WEIGHT = 0.5
@@ -66,7 +66,7 @@ def unit(rows: np.ndarray) -> np.ndarray:
 
 def term_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """Blocks of term weights, one row per text, with the first row's place."""
-    for row, offsets, data in row_blocks(texts):
+    for row, offsets, data in row_blocks(texts, max_bytes=4 << 20, max_rows=512):
         rows = len(offsets) - 1
         terms = np.zeros((rows, PAIR_TERMS + 1), dtype=np.float32)
         if len(data):
@@ -120,8 +120,8 @@ def fit_quality(
     targets = rows.column("label").to_numpy().astype(np.float64)
     if not len(targets):
         return QualityModel(np.zeros((PAIR_TERMS + 1, 1), np.float32), np.zeros((0, 1), np.float32), targets, neighbours, power)
-    terms = np.stack([np.frombuffer(x, np.float32) for x in rows.column("terms").to_pylist()])
-    rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))) + 0.3
+    terms = np.frombuffer(rows.column("terms").combine_chunks().buffers()[2], np.float32)[: len(targets) * (PAIR_TERMS + 1)].reshape(len(targets), -1)
+    rarity = (np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))) + 0.3).astype(np.float32)
     rarity[PAIR_TERMS] = 1
     weighted = unit(terms * rarity)
     _, directions = np.linalg.eigh(weighted.T @ weighted)
