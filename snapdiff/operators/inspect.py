@@ -22,9 +22,11 @@ from snapdiff.operators.diff import (
     NO_CHANGE,
     UPDATE,
     diff,
+    current_key,
     match_key,
     payload_columns,
     payload_values,
+    same_type,
     repeat_rows,
     validate_inputs,
 )
@@ -43,7 +45,7 @@ def change_counts(prev: DataFrame, curr: DataFrame, key_cols, *, with_deletes: b
     if with_deletes:
         keys = cs.keys
         pks = fresh_names([f"_pk{i}" for i in range(len(keys))], list(prev.columns) + list(curr.columns))
-        curr_keys = curr.select(*[qcol(k).alias(p) for k, p in zip(keys, pks)]).distinct()
+        curr_keys = curr.select(*[current_key(prev, curr, k).alias(p) for k, p in zip(keys, pks)]).distinct()
         cond = reduce(lambda a, b: a & b, [match_key(prev, curr, k) == F.col(p) for k, p in zip(keys, pks)])
         gone = (
             prev.select(*[qcol(k) for k in keys])
@@ -82,7 +84,7 @@ def _token_pairs(prev: DataFrame, curr: DataFrame, key_cols, extra_prev=(), extr
     pxs = names[3 + len(keys) + 2 * n:]
 
     def side_token(c, types):
-        if pt[c] == ct[c]:
+        if same_type(pt[c], ct[c]):
             return compare_token(qcol(c), types[c])
         return compare_token(qcol(c).cast("string"), T.StringType())
 
@@ -110,7 +112,7 @@ def _token_pairs(prev: DataFrame, curr: DataFrame, key_cols, extra_prev=(), extr
         *[side_token(c, ct).alias(t) for c, t in zip(payload, cts)],
         *[e for e in extra_curr],
     )
-    cond = reduce(lambda a, b: a & b, [qcol(k) == F.col(p) for k, p in zip(keys, pks)])
+    cond = reduce(lambda a, b: a & b, [current_key(prev, curr, k) == F.col(p) for k, p in zip(keys, pks)])
     pairs = curr_t.join(index, on=cond, how="inner").where(F.col(cd) != F.col(pd_))
     changed = {c: ~F.col(a).eqNullSafe(F.col(b)) for c, a, b in zip(payload, pts, cts)}
     return pairs, keys, payload, changed, pn, pxs
@@ -236,7 +238,7 @@ def legacy_digest_misses(prev: DataFrame, curr: DataFrame, key_cols) -> DataFram
         digest_bin(cvals).alias("_c_framed"),
         *[qcol(c).alias(f"curr_{c}") for c in payload],
     )
-    cond = reduce(lambda a, b: a & b, [qcol(k) == F.col(p) for k, p in zip(keys, pks)])
+    cond = reduce(lambda a, b: a & b, [current_key(prev, curr, k) == F.col(p) for k, p in zip(keys, pks)])
     cond = cond & (F.col("_c_legacy") == F.col("_p_legacy"))
     pairs = curr_side.join(prev_side, on=cond, how="inner").where(F.col("_c_framed") != F.col("_p_framed"))
     return pairs.select(

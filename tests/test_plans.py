@@ -1,4 +1,4 @@
-"""Plan shape: one join, pruned scans, no Python, small-side plans without shuffles."""
+"""Plan shape: left joins only, pruned scans, no Python, small-side plans without shuffles."""
 
 import pytest
 
@@ -27,10 +27,10 @@ def staff(spark):
     )
 
 
-def test_one_join_and_no_python(spark, staff, no_auto_broadcast):
+def test_current_rows_are_read_once_and_no_python(spark, staff, no_auto_broadcast):
     p = plan(diff(*staff, "emp_id").audit)
-    assert p.count("SortMergeJoin") == 1
-    assert "LeftOuter" in p
+    assert p.count("SortMergeJoin") == p.count("LeftOuter") == 2
+    assert p.count("staff_curr.parquet") == 1
     assert "Python" not in p and "ArrowEval" not in p
 
 
