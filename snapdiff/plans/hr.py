@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.fingerprint import DELIMITED, FRAMED, with_fingerprint
 from snapdiff.operators.approx import approx_distinct, approx_hot_keys, approx_update_share
-from snapdiff.operators.diff import FLAG_COL, INSERT, NO_CHANGE, UPDATE, diff
+from snapdiff.operators.diff import FLAG_COL, INSERT, LOAD_TS_COL, NO_CHANGE, UPDATE, diff
 from snapdiff.operators.history import scd2_versions
 from snapdiff.operators.inspect import (
     change_counts,
@@ -63,6 +63,11 @@ def feed_records(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- comparisons
 
 
+def _like(files: str) -> str:
+    """A file pattern as a LIKE pattern: only ``*`` stands for other text."""
+    return files.replace("_", "\\_").replace("*", "%")
+
+
 def staff_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Every current employee row labelled I, U or NC against the previous export."""
     prev, curr = staff_snapshots(spark, folder)
@@ -111,13 +116,11 @@ def staff_latest_then_diff(spark: SparkSession, folder: str) -> DataFrame:
     ).audit
 
 
-def feed_batch_diff(spark: SparkSession, folder: str, batch_no: int | None = None) -> DataFrame:
-    """One daily feed batch (the latest by default) labelled against the
+def feed_batch_diff(spark: SparkSession, folder: str, batch_no: int = 60) -> DataFrame:
+    """One daily feed batch (by default the last of a 60-day feed) labelled against the
     previous export with the small-side plan: the batch's keys are broadcast to
     prune the previous index before anything is shuffled."""
     feed = feed_records(spark, folder)
-    if batch_no is None:
-        batch_no = feed.agg(F.max(BATCH_COL)).first()[0]
     batch = feed.where(F.col(BATCH_COL) == F.lit(batch_no)).select(*STAFF_COLUMNS)
     prev = read_table(spark, folder, "staff_prev")
     return diff(prev, batch, EMP_KEY, broadcast_curr=True).audit
@@ -135,6 +138,14 @@ def staff_audit_top(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     return ordered(diff(prev, curr, EMP_KEY).audit, EMP_KEY, n)
 
 
+def version_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Two exports of the version log compared, in which one employee may hold a large
+    share of both: each current row once per flag, with the number of its pairs."""
+    changes = diff(read_table(spark, folder, "versions_prev"), read_table(spark, folder, "versions_curr"), EMP_KEY)
+    counted = changes.weighted.withColumnRenamed(changes.weight_col, "pair_count")
+    return counted.select(*STAFF_COLUMNS, FLAG_COL, "pair_count", LOAD_TS_COL)
+
+
 def staff_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per flag I, U, NC of the comparison, plus D for vanished rows."""
     prev, curr = staff_snapshots(spark, folder)
@@ -338,7 +349,7 @@ def csv_snapshot_diff_job(
 
     def side(pattern: str) -> DataFrame:
         # Select the side's files first, so each line is parsed once.
-        picked = lines.where(F.col("file_name").like(pattern.replace("*", "%")))
+        picked = lines.where(F.col("file_name").like(_like(pattern)))
         return parse_csv_lines(picked, EMPLOYEE_EXPORT_SCHEMA).rows.select(*cols)
 
     return ordered(diff(side(prev_files), side(curr_files), list(keys)).audit, list(keys))
@@ -354,8 +365,8 @@ def csv_export_row_counts(
     the data lines set aside (``side``, ``row_count``, ``quarantined``)."""
     lines = read_table(spark, folder, "export_lines")
     side = (
-        F.when(F.col("file_name").like(prev_files.replace("*", "%")), F.lit("prev"))
-        .when(F.col("file_name").like(curr_files.replace("*", "%")), F.lit("curr"))
+        F.when(F.col("file_name").like(_like(prev_files)), F.lit("prev"))
+        .when(F.col("file_name").like(_like(curr_files)), F.lit("curr"))
     )
     parsed = parse_csv_lines(lines.where(side.isNotNull()), EMPLOYEE_EXPORT_SCHEMA)
     good = parsed.rows.groupBy(side.alias("side")).agg(F.count(F.lit(1)).alias("row_count"))

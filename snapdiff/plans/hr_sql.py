@@ -60,6 +60,15 @@ UNION ALL
 SELECT 'curr' AS side, count(*) AS row_count FROM staff_curr
 """
 
+VERSION_PAIR_COUNTS_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER () AS row_no FROM versions_curr),
+pairs AS (
+  SELECT row_no, CASE WHEN p.emp_id IS NULL THEN 'I' WHEN {_same(STAFF_PAYLOAD)} THEN 'NC' ELSE 'U' END AS cdc_flag, count(*) AS pair_count
+  FROM c LEFT JOIN versions_prev p ON c.emp_id = p.emp_id GROUP BY ALL
+)
+SELECT {_select(STAFF_COLUMNS)}, cdc_flag, pair_count FROM c JOIN pairs USING (row_no)
+"""
+
 STAFF_CHANGE_COUNTS_SQL = f"""
 WITH labelled AS ({_STAFF_LABELLED}),
 flags(cdc_flag, ord) AS (VALUES ('I', 0), ('U', 1), ('NC', 2), ('D', 3)),

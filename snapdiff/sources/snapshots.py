@@ -64,8 +64,8 @@ def read_audit(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint folder.
 
-    Clusters name it with ``spark.checkpoint.dir``. Only when that is unset, as in
-    a local session, a folder under the system temporary area is chosen and set.
+    Clusters name it with ``spark.checkpoint.dir``; without it this fails there, as
+    executors don't share a temporary folder. A local session then gets one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -73,6 +73,8 @@ def scratch_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="snapdiff-")

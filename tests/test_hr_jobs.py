@@ -15,6 +15,7 @@ JOBS = [
     (hr.staff_latest_then_diff, hr_sql.STAFF_LATEST_THEN_DIFF_SQL),
     (hr.feed_batch_diff, hr_sql.FEED_BATCH_DIFF_SQL),
     (hr.staff_row_counts, hr_sql.STAFF_ROW_COUNTS_SQL),
+    (hr.version_pair_counts, hr_sql.VERSION_PAIR_COUNTS_SQL),
     (hr.staff_change_counts, hr_sql.STAFF_CHANGE_COUNTS_SQL),
     (hr.staff_changed_columns, hr_sql.STAFF_CHANGED_COLUMNS_SQL),
     (hr.staff_column_change_frequency, hr_sql.STAFF_COLUMN_CHANGE_FREQUENCY_SQL),
