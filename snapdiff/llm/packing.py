@@ -27,7 +27,7 @@ from snapdiff.sources.snapshots import scratch_root
 FAN_IN = 8
 
 #: Pieces that a task packs at a time, which bounds its memory.
-GROUP_PIECES = 1 << 17
+GROUP_PIECES = 1 << 15
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -66,7 +66,7 @@ def unit(rows: np.ndarray) -> np.ndarray:
 
 def term_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """Blocks of term weights, one row per text, with the first row's place."""
-    for row, offsets, data in row_blocks(texts, max_bytes=4 << 20, max_rows=512):
+    for row, offsets, data in row_blocks(texts, max_bytes=1 << 20, max_rows=512):
         rows = len(offsets) - 1
         terms = np.zeros((rows, PAIR_TERMS + 1), dtype=np.float32)
         if len(data):

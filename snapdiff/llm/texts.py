@@ -22,7 +22,7 @@ BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def row_blocks(texts: pa.Array, max_bytes: int = 8 << 20, max_rows: int = 2048) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def row_blocks(texts: pa.Array, max_bytes: int = 2 << 20, max_rows: int = 2048) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Split a column of texts into runs of at most ``max_rows`` whole rows of about ``max_bytes``.
 
     Yields (first row, offsets from 0, bytes). A null text counts as empty; a text

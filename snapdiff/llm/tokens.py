@@ -86,7 +86,7 @@ def token_blocks(texts: pa.Array, path: str, end: int) -> Iterator[tuple[int, np
     No token holds a visible character followed by white space, so texts are cut there
     and only the distinct words of a block are encoded.
     """
-    for row, offsets, data in row_blocks(texts, max_bytes=16 << 20, max_rows=1 << 16):
+    for row, offsets, data in row_blocks(texts, max_bytes=4 << 20, max_rows=1 << 16):
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[2:-1] = _blank(data[2:]) & _visible(data[:-2], data[1:-1])
         cut[offsets] = True
