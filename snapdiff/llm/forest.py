@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdiff.llm.components import connected_components
+from snapdiff.llm.components import connected_components, joined
 from snapdiff.llm.groups import whole_groups
 from snapdiff.llm.vectors import as_matrix, usable, usual_length
 from snapdiff.sources.snapshots import scratch_root
@@ -88,18 +88,6 @@ def grow_forest(unit: np.ndarray, rows: int, threshold: float, trees: int, leaf_
     return Forest(directions, splits, margin)
 
 
-def joined(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """The smallest member of each of ``size`` items' group, given linked pairs."""
-    root = np.arange(size)
-    while True:
-        low, before = np.minimum(root[a], root[b]), root.copy()
-        np.minimum.at(root, a, low)
-        np.minimum.at(root, b, low)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def compare(unit: np.ndarray, side: np.ndarray | None, weight: np.ndarray, leaves: np.ndarray, leaf: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links and group of each vector within one leaf, or two tiles of it.
 
