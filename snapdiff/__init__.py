@@ -7,7 +7,7 @@ fingerprints and one distributed join built only from Spark's DataFrame API.
 """
 
 from snapdiff.functions.fingerprint import digest_hex, with_fingerprint
-from snapdiff.operators.approx import approx_distinct, approx_hot_keys, approx_update_share
+from snapdiff.operators.approx import approx_distinct, hot_keys, update_share
 from snapdiff.operators.diff import (
     DELETE,
     FLAG_COL,
@@ -47,8 +47,8 @@ __all__ = [
     "align",
     "apply_changes",
     "approx_distinct",
-    "approx_hot_keys",
-    "approx_update_share",
+    "hot_keys",
+    "update_share",
     "audit_table",
     "change_counts",
     "changed_columns",

@@ -1,21 +1,15 @@
-"""Cheap estimates for planning a comparison: key counts, change rate, hot keys."""
+"""Figures for planning a comparison: distinct keys, change rate, hot keys."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.names import as_key_list, qcol
+from snapdiff.functions.names import qcol
 from snapdiff.operators.diff import NO_CHANGE, UPDATE, FLAG_COL, diff
 
 # Relative standard deviation of the HyperLogLog++ sketches (2% is four of them).
 DEFAULT_RSD = 0.005
-# Sample sizes the estimates aim for; below them the whole table is used.
-DEFAULT_SAMPLE_KEYS = 200_000
-DEFAULT_SAMPLE_ROWS = 500_000
-_HASH_RANGE = 1 << 30
 
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = DEFAULT_RSD) -> DataFrame:
@@ -24,58 +18,28 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = DEFAULT_RSD) -> DataFr
     return df.agg(F.approx_count_distinct(qcol(col), rsd=rsd).cast("double").alias("approx_keys"))
 
 
-def key_sample_filter(keys: Sequence[str], fraction: float):
-    """A deterministic predicate keeping about ``fraction`` of all key values.
-    It keeps or drops a key on both sides alike, so sampled rows still pair."""
-    if fraction >= 1.0:
-        return F.lit(True)
-    h = F.pmod(F.xxhash64(*[qcol(k) for k in keys]), F.lit(_HASH_RANGE))
-    return h < F.lit(int(fraction * _HASH_RANGE))
-
+def update_share(prev: DataFrame, curr: DataFrame, key_cols) -> DataFrame:
+    """One row, ``update_share``: U / (U + NC) of the comparison, NULL without any match.
 
-def approx_update_share(
-    prev: DataFrame, curr: DataFrame, key_cols, *, sample_keys: int = DEFAULT_SAMPLE_KEYS
-) -> DataFrame:
-    """One row, ``update_share``: U / (U + NC) of the full comparison, estimated
-    on a uniform sample of keys (about ``sample_keys`` of them; all when the
-    current table is smaller). The sample filter runs in the scans, before the
-    digests are computed and before anything is shuffled."""
-    keys = as_key_list(key_cols)
-    n = curr.select(*[qcol(k) for k in keys]).count()
-    fraction = 1.0 if n <= sample_keys else sample_keys / n
-    keep = key_sample_filter(keys, fraction)
-    cs = diff(prev.where(keep), curr.where(keep), keys)
-    sums = cs.weighted.agg(
-        F.sum(F.when(F.col(FLAG_COL) == UPDATE, F.col(cs.weight_col))).alias("_u"),
-        F.sum(F.when(F.col(FLAG_COL) == NO_CHANGE, F.col(cs.weight_col))).alias("_nc"),
-    )
-    u = F.coalesce(F.col("_u"), F.lit(0)).cast("double")
-    nc = F.coalesce(F.col("_nc"), F.lit(0)).cast("double")
-    return sums.select(F.when(u + nc > 0, u / (u + nc)).alias("update_share"))
+    All keys take part, since a sample of keys can miss the few that hold most rows.
+    Pairs are counted, not formed, and only keys and digests are shuffled.
+    """
+    cs = diff(prev, curr, key_cols)
+    pairs = lambda flag: F.coalesce(F.sum(F.when(F.col(FLAG_COL) == flag, F.col(cs.weight_col))), F.lit(0)).cast("double")
+    sums = cs.weighted.agg(pairs(UPDATE).alias("_u"), pairs(NO_CHANGE).alias("_nc"))
+    return sums.select(F.when(F.expr("_u + _nc > 0"), F.expr("_u / (_u + _nc)")).alias("update_share"))
 
 
-def approx_hot_keys(
-    df: DataFrame,
-    key: str,
-    *,
-    min_share: float = 0.01,
-    sample_rows: int = DEFAULT_SAMPLE_ROWS,
-    seed: int = 17,
-) -> DataFrame:
-    """Keys holding at least about ``min_share`` of all rows: ``key`` and
-    ``share`` (rows with the key / all rows, NULL keys and repeats included).
+def hot_keys(df: DataFrame, key: str, *, min_share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``min_share`` of all rows: ``key`` and ``share``
+    (rows with the key / all rows, NULL keys and repeats included).
 
-    Counts come from a Bernoulli sample of about ``sample_rows`` rows (the whole
-    table when smaller), scaled by the sampling fraction. With the defaults, a
-    key holding 1.5% is reported and one holding 0.5% is not, with shares
-    within a few percent. The output has at most about 1 / ``min_share`` rows,
-    so it is safe to broadcast, for example to salt a skewed join.
+    Every row is counted, and each task combines its own counts before the shuffle.
+    The output has at most 1 / ``min_share`` rows, so it is safe to broadcast.
     """
-    total = df.count()
-    if total == 0:
-        return df.select(qcol(key), F.lit(0.0).alias("share")).limit(0)
-    fraction = 1.0 if total <= sample_rows else sample_rows / total
-    sample = df.select(qcol(key)) if fraction >= 1.0 else df.select(qcol(key)).sample(fraction=fraction, seed=seed)
-    counts = sample.where(qcol(key).isNotNull()).groupBy(qcol(key)).agg(F.count(F.lit(1)).alias("_n"))
-    share = F.col("_n") / F.lit(total * fraction)
-    return counts.select(qcol(key), share.alias("share")).where(F.col("share") >= min_share)
+    counts = df.groupBy(qcol(key)).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    return (
+        counts.where(qcol(key).isNotNull()).join(F.broadcast(total), F.col("_n") >= F.col("_total") * min_share)
+        .select(qcol(key), (F.col("_n") / F.col("_total")).alias("share"))
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions.fingerprint import DELIMITED, FRAMED, with_fingerprint
-from snapdiff.operators.approx import approx_distinct, approx_hot_keys, approx_update_share
+from snapdiff.operators.approx import approx_distinct, hot_keys, update_share
 from snapdiff.operators.diff import FLAG_COL, INSERT, LOAD_TS_COL, NO_CHANGE, UPDATE, diff
 from snapdiff.operators.history import scd2_versions
 from snapdiff.operators.inspect import (
@@ -279,7 +279,7 @@ def feed_replay_vs_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """emp_id values holding a large share of the feed, with their shares."""
-    return approx_hot_keys(feed_records(spark, folder), EMP_KEY)
+    return hot_keys(feed_records(spark, folder), EMP_KEY)
 
 
 # ------------------------------------------------------------------ estimates
@@ -302,9 +302,9 @@ def approx_employee_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_staff_change_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated share of matched employee rows that changed."""
+    """Share of matched employee rows that changed."""
     prev, curr = staff_snapshots(spark, folder)
-    return approx_update_share(prev, curr, EMP_KEY)
+    return update_share(prev, curr, EMP_KEY)
 
 
 # -------------------------------------------------------------- fingerprints

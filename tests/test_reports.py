@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from snapdiff import (
     approx_distinct,
-    approx_hot_keys,
-    approx_update_share,
+    hot_keys,
+    update_share,
     audit_table,
     diff,
     key_audit,
@@ -50,8 +50,17 @@ def test_estimates_on_built_tables(spark):
     est = approx_distinct(df, "k").first().approx_keys
     assert abs(est - 1000) <= 20
     skewed = spark.range(10000).select(F.when(F.col("id") < 2000, F.lit(7)).otherwise(F.col("id")).alias("k"))
-    hot = {r.k: r.share for r in approx_hot_keys(skewed, "k").collect()}
+    hot = {r.k: r.share for r in hot_keys(skewed, "k").collect()}
     assert list(hot) == [7] and abs(hot[7] - 0.2) < 0.02
     prev = spark.createDataFrame([(i, "x") for i in range(100)], "k bigint, v string")
     curr = spark.createDataFrame([(i, "y" if i < 25 else "x") for i in range(100)], "k bigint, v string")
-    assert approx_update_share(prev, curr, "k").first().update_share == 0.25
+    assert update_share(prev, curr, "k").first().update_share == 0.25
+
+
+def test_one_key_with_most_rows_counts_in_full(spark):
+    prev = spark.range(3000).select("id", F.lit("x").alias("v"))
+    curr = prev.union(spark.range(7000).select(F.lit(5).cast("long"), F.lit("y")))
+    assert update_share(prev, curr, "id").first().update_share == 0.7
+    assert [tuple(r) for r in hot_keys(curr, "id").collect()] == [(5, 0.7001)]
+    assert hot_keys(curr.limit(0), "id").count() == 0
+    assert update_share(prev.limit(0), curr, "id").first().update_share is None
