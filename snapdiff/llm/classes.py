@@ -1,20 +1,22 @@
 """Class-based bigram scores of texts.
 
-The most frequent words are units of their own; all others, unseen ones included, share
-a unit with the words of the same ending. Exchange clustering groups the units into
-classes so that a class says most about the next one. A text's probability is the
-product over its words of: the class given the class before, the unit given its class,
-and the word given its unit. All three are smoothed and sum to one.
-
-Sizes that grow with the corpus stay distributed: the table of all word counts is never
-gathered. Only a bounded lexicon of frequent words and a count matrix of the units are
-sent around; the counts of all other words reach their documents by a join.
+Exchange clustering assigns every trained word to a class so that a word's class says
+most about the next one's. A text's probability is the product over its words of: the
+class given the class before, and the word given its class. Both are smoothed and sum to
+one, with room in each class for a word never seen.
+
+The clustering starts from a small count matrix, in which the most frequent words are
+units of their own and all others share a unit with the words of the same ending. From
+there on every word moves by itself, to the class that suits the classes beside it.
+
+Words, their classes and the texts stay distributed: blocks of texts get the classes of
+their words by a join, and only counts of classes and of those units are gathered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,95 +28,92 @@ from pyspark.sql import types as T
 from snapdiff.llm.texts import LOWER, row_blocks, word_spans, words_as_array
 from snapdiff.sources.snapshots import scratch_root
 
-#: Units: frequent words, then word endings, then the end of a text.
+#: Units at the start: frequent words, then word endings, then the end of a text.
 WORDS, ENDINGS = 1024, 511
 END = WORDS + ENDINGS
 
 
+def endings(words: pa.StringArray) -> np.ndarray:
+    """The ending of each word as a number below :data:`ENDINGS`, from its last three bytes."""
+    if not len(words):
+        return np.zeros(0, dtype=np.int64)
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    data, first, last = np.frombuffer(words.buffers()[2], np.uint8), ends[:-1], ends[1:] - 1
+    at = lambda places: data[places].astype(np.int64)
+    code = at(last) * 65_536 + at(np.maximum(last - 1, first)) * 256 + at(np.maximum(last - 2, first))
+    return (code * 2_654_435_761 >> 12) % ENDINGS
+
+
 @dataclass
 class Block:
-    """The tokens of some rows: places in ``words``, where ``len(words)`` means the end of a text."""
+    """The tokens of some texts: places in ``words``, where ``len(words)`` means the end of a text."""
 
-    row: int
     words: pa.StringArray
     tokens: np.ndarray
     bounds: np.ndarray
 
-    def endings(self) -> np.ndarray:
-        """The ending unit of each word, from its last three bytes."""
-        if not len(self.words):
-            return np.zeros(0, dtype=np.int64)
-        ends = np.frombuffer(self.words.buffers()[1], np.int32)[self.words.offset : self.words.offset + len(self.words) + 1].astype(np.int64)
-        data, first, last = np.frombuffer(self.words.buffers()[2], np.uint8).astype(np.int64), ends[:-1], ends[1:] - 1
-        code = data[last] * 65_536 + data[np.maximum(last - 1, first)] * 256 + data[np.maximum(last - 2, first)]
-        return WORDS + (code * 2_654_435_761 >> 12) % ENDINGS
-
 
-def token_blocks(texts: pa.Array) -> Iterator[Block]:
-    """Lower-cased words of each text in order, closed by an end."""
-    for row, offsets, data in row_blocks(texts, max_bytes=6 << 20, max_rows=1 << 16):
-        data = LOWER[data]
-        starts, ends, bounds = word_spans(data, offsets)
-        coded = words_as_array(data, starts, ends).dictionary_encode()
-        tokens = np.insert(coded.indices.to_numpy().astype(np.int64), bounds[1:], len(coded.dictionary))
-        yield Block(row, coded.dictionary, tokens, bounds + np.arange(len(bounds)))
+def text_blocks(docs: DataFrame, text: str, kept: list[str]) -> DataFrame:
+    """Lower-cased words of the texts in order, each text closed by an end, a block of texts per row.
 
-
-@dataclass
-class ClassModel:
-    """Everything needed to score a text but for the counts of words outside the lexicon."""
-
-    lexicon: pa.StringArray
-    counts: np.ndarray
-    texts: int
-    tokens: int
-    distinct: int
-    classes: np.ndarray = field(default_factory=lambda: np.zeros(END + 1, np.int64))
-    transition: np.ndarray = field(default_factory=lambda: np.zeros((1, 1)))
-    emission: np.ndarray = field(default_factory=lambda: np.zeros(END + 1))
-
-    def units(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Unit of each of the block's words, and its place in the lexicon or -1; the end comes last."""
-        place = pc.fill_null(pc.index_in(block.words, value_set=self.lexicon), -1).to_numpy().astype(np.int64)
-        unit = np.where((place >= 0) & (place < WORDS), place, block.endings())
-        return np.append(unit, END), np.append(place, -1)
-
-
-def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``word``, its ``ending`` unit and its count ``n`` over all texts."""
+    ``others`` holds the ``kept`` columns of the block's rows as an Arrow stream.
+    """
+    at = docs.columns.index(text)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in token_blocks(batch.column(0)):
-                n = np.bincount(block.tokens, minlength=len(block.words) + 1)[:-1]
-                yield pa.RecordBatch.from_arrays([block.words, pa.array(block.endings()), pa.array(n)], ["word", "ending", "n"])
-
-    return docs.select(text).mapInArrow(compute, "word string, ending long, n long").groupBy("word", "ending").agg(F.sum("n").alias("n"))
+            for row, offsets, data in row_blocks(batch.column(at), max_bytes=4 << 20, max_rows=1 << 16):
+                data = LOWER[data]
+                starts, ends, bounds = word_spans(data, offsets)
+                coded = words_as_array(data, starts, ends).dictionary_encode()
+                size = len(coded.dictionary)
+                tokens = np.insert(coded.indices.to_numpy().astype(np.int64), bounds[1:], size).astype(np.uint16 if size < 65_536 else np.int32)
+                others = pa.BufferOutputStream()
+                rows = batch.select(kept).slice(row, len(offsets) - 1)
+                with pa.ipc.new_stream(others, rows.schema) as stream:
+                    stream.write_batch(rows)
+                binary = [tokens.tobytes(), (bounds + np.arange(len(bounds))).astype(np.int64).tobytes(), others.getvalue().to_pybytes()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), coded.dictionary), *(pa.array([x], pa.binary()) for x in binary)],
+                    ["words", "tokens", "bounds", "others"],
+                )
+
+    made = docs.mapInArrow(compute, "words array<string>, tokens binary, bounds binary, others binary")
+    return made.withColumn("block", F.monotonically_increasing_id()).checkpoint()
+
+
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, dict[str, pa.Scalar]]]:
+    """Each row of :func:`text_blocks`, with its columns."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            words, bounds = row["words"].values, np.frombuffer(row["bounds"].as_buffer(), np.int64)
+            tokens = np.frombuffer(row["tokens"].as_buffer(), np.uint16 if len(words) < 65_536 else np.int32)
+            yield Block(words, tokens.astype(np.int64), bounds), row
+
+
+def count_words(blocks: DataFrame) -> DataFrame:
+    """``word``, its ``ending`` and its count ``n`` over all texts, with a unique ``id``."""
 
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _ in read_blocks(batches):
+            n = np.bincount(block.tokens, minlength=len(block.words) + 1)[:-1]
+            yield pa.RecordBatch.from_arrays([block.words, pa.array(endings(block.words)), pa.array(n)], ["word", "ending", "n"])
 
-def frequent_words(words: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` words, most frequent first: all those above a count that keeps within it."""
-    band = F.floor(F.log2("n") * 16)
-    total, least = 0, None
-    for row in words.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():  # a few hundred bands
-        total += row["count"]
-        if total > limit:
-            break
-        least = row["band"]
-    chosen = words.where(F.lit(False) if least is None else band >= least).select("word", "n").toArrow()
-    return chosen.sort_by([("n", "descending"), ("word", "ascending")])
+    counted = blocks.select("words", "tokens", "bounds").mapInArrow(compute, "word string, ending long, n long")
+    return counted.groupBy("word", "ending").agg(F.sum("n").alias("n")).withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
 
-def count_pairs(docs: DataFrame, model: ClassModel, text: str = "text") -> np.ndarray:
+def count_pairs(blocks: DataFrame, frequent: pa.StringArray) -> np.ndarray:
     """How often each unit follows each other one; a text's first word follows an end."""
-    shared, size = docs.sparkSession.sparkContext.broadcast(model), END + 1
+    size = END + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * size, dtype=np.int64)
-        for batch in batches:
-            for block in token_blocks(batch.column(0)):
-                unit = shared.value.units(block)[0][block.tokens]
-                pairs += np.bincount(np.concatenate(([END], unit[:-1])) * size + unit, minlength=size * size)
+        for block, _ in read_blocks(batches):
+            place = pc.fill_null(pc.index_in(block.words, value_set=frequent), -1).to_numpy().astype(np.int64)
+            unit = np.append(np.where(place >= 0, place, WORDS + endings(block.words)), END)[block.tokens]
+            pairs += np.bincount(np.concatenate(([END], unit[:-1])) * size + unit, minlength=size * size)
         rows = pairs.reshape(size, size)
         filled = np.flatnonzero(rows.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array([rows[i].tobytes() for i in filled], pa.binary())], ["unit", "counts"])
@@ -127,7 +126,7 @@ def count_pairs(docs: DataFrame, model: ClassModel, text: str = "text") -> np.nd
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.tobytes()], pa.binary())], ["unit", "counts"])
 
     kind, out = "unit long, counts binary", np.zeros((size, size), dtype=np.int64)
-    summed = docs.select(text).mapInArrow(count, kind).groupBy("unit").applyInArrow(add, kind).toArrow()
+    summed = blocks.select("words", "tokens", "bounds").mapInArrow(count, kind).groupBy("unit").applyInArrow(add, kind).toArrow()
     for unit, row in zip(summed["unit"].to_pylist(), summed["counts"].to_pylist(), strict=True):
         out[unit] = np.frombuffer(row, np.int64)
     return out
@@ -176,34 +175,190 @@ def exchange(pairs: np.ndarray, classes: int, passes: int) -> np.ndarray:
     return home
 
 
-def fit_classes(docs: DataFrame, text: str = "text", classes: int = 64, passes: int = 4, lexicon: int = 500_000) -> tuple[ClassModel, DataFrame]:
-    """Learn from all ``docs``: the model, and the table of all word counts that scoring joins."""
+def with_classes(blocks: DataFrame, words: DataFrame) -> DataFrame:
+    """``blocks`` with ``found``: place, id, count and class of each of their words that ``words`` has."""
+    uses = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    found = uses.join(words.select("word", "id", "n", "class"), "word").groupBy("block").agg(
+        F.collect_list(F.struct("place", "id", "n", "class")).alias("found")
+    )
+    return blocks.join(found, "block", "left")
+
+
+def _found(row: dict[str, pa.Scalar]) -> list[np.ndarray]:
+    """Place, id, count and class of the words found for a block."""
+    found = row["found"].values
+    return [np.zeros(0, np.int64)] * 4 if found is None else [x.to_numpy().astype(np.int64) for x in found.flatten()]
+
+
+def _summed(ids: np.ndarray, home: np.ndarray, cells: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The counts of equal ids and cells added up, in order of the ids."""
+    unique, first, at = np.unique(ids, return_index=True, return_inverse=True)
+    keys, at = np.unique(at * size + cells, return_inverse=True)
+    total = np.bincount(at, n, len(keys)).astype(np.int64)
+    return unique[keys // size], home[first][keys // size], keys % size, total
+
+
+def _listed(ids: np.ndarray, home: np.ndarray, cells: np.ndarray, n: np.ndarray, size: int) -> pa.RecordBatch:
+    """A row per id, with its cells and their counts in one number each."""
+    first = np.flatnonzero(np.diff(ids, prepend=-1))
+    bounds = pa.array(np.append(first, len(ids)).astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids[first]), pa.array(home[first]), pa.ListArray.from_arrays(bounds, pa.array(n * size + cells))], ["id", "class", "cells"]
+    )
+
+
+def _entries(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:
+    """The reverse of :func:`_listed`."""
+    lengths = pc.list_value_length(batch.column("cells")).to_numpy()
+    ids, home = (np.repeat(batch.column(name).to_numpy(), lengths) for name in ("id", "class"))
+    values = batch.column("cells").flatten().to_numpy()
+    return ids, home, values % size, values // size
+
+
+def neighbours(blocks: DataFrame, words: DataFrame, classes: int) -> DataFrame:
+    """For every word, how often each class stands before it and after it.
+
+    The ``cells`` of a word hold ``count * 2 * classes + class``, with ``classes`` more for those after it.
+    """
+    size, kind = 2 * classes, "id long, class long, cells array<long>"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, row in read_blocks(batches):
+            place, ids, _, home = _found(row)
+            if not len(place):
+                continue
+            of_place, class_of = np.empty(len(ids), np.int64), np.empty(len(ids) + 1, np.int64)
+            of_place[place], class_of[place], class_of[-1] = ids, home, classes - 1
+            seen, inner = class_of[block.tokens], np.flatnonzero(block.tokens < len(ids))
+            before = np.where(inner > 0, seen[inner - 1], classes - 1)
+            keys, n = np.unique(np.concatenate((block.tokens[inner] * size + before, block.tokens[inner] * size + classes + seen[inner + 1])), return_counts=True)
+            yield _listed(of_place[keys // size], class_of[keys // size], keys % size, n, size)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 4
+        for batch in batches:
+            held = _summed(*(np.concatenate(x) for x in zip(held, _entries(batch, size), strict=True)), size)
+            if len(held[0]):
+                last = int(np.searchsorted(held[0], held[0][-1]))  # its word may go on in the next batch
+                if last:
+                    yield _listed(*(x[:last] for x in held), size)
+                held = [x[last:] for x in held]
+        if len(held[0]):
+            yield _listed(*held, size)
+
+    counted = with_classes(blocks.select("block", "words", "tokens", "bounds"), words).mapInArrow(count, kind)
+    return counted.repartition("id").sortWithinPartitions("id").mapInArrow(add, kind).checkpoint()
+
+
+def class_pairs(beside: DataFrame, classes: int, texts: int) -> np.ndarray:
+    """How often each class follows each other one; ends of texts have the last class."""
+    size, end = 2 * classes, classes - 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joint = np.zeros(classes * classes)
+        for batch in batches:
+            _, home, cell, n = _entries(batch, size)
+            used = (cell < classes) | (cell == classes + end)  # pairs of words are counted at the second one
+            pair = np.where(cell < classes, cell * classes + home, home * classes + end)
+            joint += np.bincount(pair[used], n[used], classes * classes)
+        filled = np.flatnonzero(joint)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(joint[filled].astype(np.int64))], ["pair", "n"])
+
+    joint = np.zeros(classes * classes)
+    summed = beside.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    joint[summed["pair"].to_numpy()] = summed["n"].to_numpy()
+    joint = joint.reshape(classes, classes)
+    joint[end, end] = texts - joint[end].sum()
+    return joint
+
+
+def _f(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def likelihood(joint: np.ndarray) -> float:
+    """The part of the log likelihood that depends on the classes."""
+    return float(_f(joint).sum() - _f(joint.sum(axis=0)).sum() - _f(joint.sum(axis=1)).sum())
+
+
+def best_classes(beside: DataFrame, joint: np.ndarray) -> DataFrame:
+    """Every word's ``id`` and the ``class`` where it gains most likelihood while the others stay."""
+    classes = len(joint)
+    rows, total = np.vstack((joint, joint.T)), joint.sum(axis=0)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                ids, home, cell, n = _entries(part, 2 * classes)
+                first = np.flatnonzero(np.diff(ids, prepend=-1))
+                old, each, word = home[first], np.arange(len(ids)), np.arange(len(first))
+                there = rows[cell]
+                gain = _f(there + n[:, None]) - _f(there)
+                gain[each, home] = _f(there[each, home]) - _f(there[each, home] - n)
+                gain = np.add.reduceat(gain, first)
+                times = np.add.reduceat(np.where(cell < classes, n, 0), first)
+                alone = _f(total + times[:, None]) - _f(total)
+                alone[word, old] = _f(total[old]) - _f(total[old] - times)
+                gain -= 2 * alone
+                gain[:, -1] = -np.inf
+                new = gain.argmax(axis=1)
+                new = np.where(gain[word, new] > gain[word, old] + 1e-6, new, old)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(new)], ["id", "class"])
+
+    return beside.mapInArrow(move, "id long, class long")
+
+
+@dataclass
+class ClassModel:
+    """Everything needed to score a text but for the counts and classes of words."""
+
+    texts: int
+    tokens: int
+    distinct: int
+    #: Log10 probability of each class after each other one, and of a word seen no times in its class.
+    transition: np.ndarray
+    unseen: np.ndarray
+    #: The class of unseen words by their ending: where most trained words of that ending are.
+    by_ending: np.ndarray
+
+
+def fit_classes(docs: DataFrame, text: str = "text", classes: int = 64, passes: int = 4, lexicon: int = WORDS) -> tuple[ClassModel, DataFrame]:
+    """Learn from all ``docs``: the model, and the table of all words' counts and classes that scoring joins.
+
+    ``lexicon`` frequent words, at most :data:`WORDS`, start as units of their own. Then
+    every word moves once in each of the ``passes``, which end early when a pass gains nothing.
+    """
     scratch_root(docs.sparkSession)
-    words = count_words(docs, text).checkpoint()
-    units = words.groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n")).toArrow()
-    known = frequent_words(words, lexicon)
+    blocks = text_blocks(docs.select(text), text, [])
+    counted = count_words(blocks)
+    size = counted.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     texts = docs.count()
-    model = ClassModel(
-        known["word"].combine_chunks() if len(known) else pa.array([], pa.string()), known["n"].to_numpy().astype(np.int64), texts,
-        sum(units["n"].to_pylist()) + texts, sum(units["words"].to_pylist()) + (texts > 0),
-    )
-    pairs = count_pairs(docs, model, text)
-    model.classes = exchange(pairs, classes, passes)
+    frequent = counted.orderBy(F.desc("n"), "word").limit(min(lexicon, WORDS)).select("word").toArrow()["word"].combine_chunks().cast(pa.string())
+    home = exchange(count_pairs(blocks, frequent), classes, passes)
+
+    start = docs.sparkSession.createDataFrame(list(zip(frequent.to_pylist(), home.tolist())), "word string, own long")
+    of_ending = F.get(F.lit(home[WORDS:END].tolist()), F.col("ending").cast("int")).cast("long")
+    words = counted.join(F.broadcast(start), "word", "left").select(*counted.columns, F.coalesce("own", of_ending).alias("class")).checkpoint()
+    beside = neighbours(blocks, words, classes)
+    joint = class_pairs(beside, classes, texts)
+    for _ in range(passes):
+        moved = counted.join(best_classes(beside, joint), "id").checkpoint()
+        beside = neighbours(blocks, moved, classes)
+        after = class_pairs(beside, classes, texts)
+        if likelihood(after) <= likelihood(joint):
+            break
+        words, joint = moved, after
 
-    member = np.eye(classes)[model.classes]
-    joint, unit = member.T @ pairs @ member, pairs.sum(axis=0)
     overall = (joint.sum(axis=0) + 1) / (joint.sum() + classes)
     strength = 5.0
-    model.transition = np.log10((joint + strength * overall) / (joint.sum(axis=1, keepdims=True) + strength))
-    model.emission = np.log10((unit + 1) / (np.bincount(model.classes, unit + 1, classes))[model.classes])
-    # A word of an ending unit has probability (n + 1) / (all of the unit + its distinct words + 1 for unseen ones).
-    distinct, total = np.zeros(END + 1), np.zeros(END + 1)
-    distinct[units["ending"].to_numpy()], total[units["ending"].to_numpy()] = units["words"].to_numpy(), units["n"].to_numpy()
-    for place, ending in enumerate(Block(0, model.lexicon.slice(0, WORDS), None, None).endings()):
-        distinct[ending] -= 1
-        total[ending] -= model.counts[place]
-    model.emission[WORDS:END] -= np.log10(total + distinct + 1)[WORDS:END]
-    return model, words
+    transition = np.log10((joint + strength * overall) / (joint.sum(axis=1, keepdims=True) + strength))
+    # A word has probability (n + 1) / (all of its class + the class's distinct words + 1 for unseen ones).
+    room, by_ending = np.ones(classes), np.zeros((ENDINGS, classes))
+    for row in words.groupBy("ending", "class").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect():  # endings times classes at most
+        room[row["class"]] += row["words"] + row["n"]
+        by_ending[row["ending"], row["class"]] = row["words"]
+    return ClassModel(texts, size["n"] + texts, size["words"] + (texts > 0), transition, -np.log10(room), by_ending.argmax(axis=1)), words
 
 
 def score_texts(docs: DataFrame, fitted: tuple[ClassModel, DataFrame], text: str = "text") -> DataFrame:
@@ -217,53 +372,31 @@ def score_texts(docs: DataFrame, fitted: tuple[ClassModel, DataFrame], text: str
     model, words = fitted
     added = [("n_tokens", T.LongType()), ("n_known", T.LongType()), ("base_score", T.DoubleType()), ("score", T.DoubleType())]
     kept = [f for f in docs.schema.fields if f.name not in (text, *(name for name, _ in added))]
-    at, shared = docs.columns.index(text), docs.sparkSession.sparkContext.broadcast(model)
-    rare = T.ArrayType(T.StructType([T.StructField("word", T.StringType()), T.StructField("times", T.LongType())]))
-    schema = T.StructType([*kept, *(T.StructField(*x) for x in added), T.StructField("_rare", rare)])
+    schema = T.StructType([*kept, *(T.StructField(*x) for x in added)])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in token_blocks(batch.column(at)):
-                columns = _scores(shared.value, block)
-                own = [batch.column(batch.schema.get_field_index(f.name)).slice(block.row, len(block.bounds) - 1) for f in kept]
-                yield pa.RecordBatch.from_arrays([*own, *columns], schema.fieldNames())
-
-    scored = docs.mapInArrow(compute, schema).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    times, seen = F.col("_word.times"), F.coalesce("n", F.lit(0))
-    rest = (
-        scored.select("_row", F.explode("_rare").alias("_word")).join(words, F.col("_word.word") == words["word"], "left")
-        .groupBy("_row").agg(F.sum(times * F.log10(seen + 1)).alias("_log"), F.sum(F.when(seen > 0, times).otherwise(0)).alias("_seen"))
-    )
-    more = lambda name, column: (F.col(name) + F.coalesce(column, F.lit(0))).alias(name)
-    return scored.join(rest, "_row", "left").select(
-        *(f.name for f in kept), "n_tokens", more("n_known", "_seen"), more("base_score", "_log"), more("score", "_log")
-    )
+        for block, row in read_blocks(batches):
+            others = pa.ipc.open_stream(row["others"].as_buffer()).read_next_batch()
+            yield pa.RecordBatch.from_arrays([*others.columns, *_scores(model, block, _found(row))], schema.fieldNames())
 
+    return with_classes(text_blocks(docs, text, [f.name for f in kept]), words).mapInArrow(compute, schema)
 
-def _scores(model: ClassModel, block: Block) -> list[pa.Array]:
-    """The score columns of a block, and each row's words whose counts are still to be added."""
-    unit, place = model.units(block)
-    is_end = np.arange(len(unit)) == len(block.words)
-    rare = (place < 0) & ~is_end
-    count = np.zeros(len(unit), dtype=np.int64)
-    count[place >= 0] = model.counts[place[place >= 0]]
-    count[is_end] = model.texts
+
+def _scores(model: ClassModel, block: Block, found: list[np.ndarray]) -> list[pa.Array]:
+    """The score columns of a block."""
+    end, (place, _, n, home) = len(model.unseen) - 1, found
+    count, kind = np.zeros(len(block.words) + 1, np.int64), np.append(model.by_ending[endings(block.words)], end)
+    count[place], kind[place], count[-1] = n, home, model.texts
     log = np.log10(count + 1)
-    word = model.emission[unit] + np.where((unit >= WORDS) & (unit < END), log, 0)
+    word = log + model.unseen[kind]
+    word[-1] = 0  # an end is alone in its class
 
-    tokens, rows = block.tokens, len(block.bounds) - 1
-    kind = model.classes[unit][tokens]
-    before = np.concatenate(([model.classes[END]], kind[:-1]))
+    tokens, size = block.tokens, np.diff(block.bounds)
+    after = kind[tokens]
+    before = np.concatenate(([end], after[:-1]))
     of_row = lambda values: np.add.reduceat(values, block.bounds[:-1])
-    size = np.diff(block.bounds)
-
-    at = np.flatnonzero(rare[tokens])
-    row = np.searchsorted(block.bounds, at, side="right") - 1
-    pair, times = np.unique(row * len(unit) + tokens[at], return_counts=True)
-    lists = np.concatenate(([0], np.cumsum(np.bincount(pair // len(unit), minlength=rows)))).astype(np.int32)
-    left = pa.StructArray.from_arrays([block.words.take(pa.array(pair % len(unit))), pa.array(times)], ["word", "times"])
     return [
         pa.array(size), pa.array(of_row((count[tokens] > 0).astype(np.int64))),
         pa.array(of_row(log[tokens]) - size * np.log10(model.tokens + model.distinct + 1)),
-        pa.array(of_row(model.transition[before, kind] + word[tokens])), pa.ListArray.from_arrays(pa.array(lists), left),
+        pa.array(of_row(model.transition[before, after] + word[tokens])),
     ]

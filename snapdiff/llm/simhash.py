@@ -163,16 +163,21 @@ def simhash_groups(
     of the index, so a group of copies of any size costs one comparison. Texts without
     words have fingerprint zero and are linked like any others.
     """
+    return _rooted_groups(docs, doc_id, text, shingle_words, max_bits, extra).drop("_root")
+
+
+def _rooted_groups(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_bits: int, extra: tuple[str, ...]) -> DataFrame:
+    """:func:`simhash_groups` with ``_root``, a fingerprint of the group, which no other group has."""
     scratch_root(docs.sparkSession)
     prints = with_simhash(docs.select(doc_id, *extra, text), text, shingle_words).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("first_id")).checkpoint()
     roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("_root")
     )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labelled = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(labelled, "fingerprint").select(doc_id, *extra, "fingerprint", "component_id")
+    smallest = rooted.groupBy("_root").agg(F.min("first_id").alias("component_id"))
+    labelled = rooted.join(smallest, "_root").select("fingerprint", "component_id", "_root")
+    return prints.join(labelled, "fingerprint").select(doc_id, *extra, "fingerprint", "component_id", "_root")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -183,8 +188,8 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     key, row = "_text_key", "_row_of_key"
     keyed = docs.withColumn(key, F.xxhash64(text))
-    groups = simhash_groups(keyed, doc_id, text, shingle_words, max_bits, (key,))
-    stays = groups.groupBy("component_id").agg(
+    groups = _rooted_groups(keyed, doc_id, text, shingle_words, max_bits, (key,))
+    stays = groups.groupBy("_root").agg(
         F.min(F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.col(key).alias("text_key"))).alias("first")
     ).select("first.id", "first.text_key")
     one = Window.partitionBy(doc_id, key).orderBy(F.lit(0))

@@ -24,22 +24,25 @@ LONG_WORD = 20_000
 class Vocabulary:
     """A byte-pair vocabulary stored as ``<path>.tiktoken`` (ranks) and ``<path>.json``.
 
-    Both files give the same ids; the first is read by the faster encoder.
+    Both files give the same ids; the first is read by the faster encoder. Special tokens
+    written out in a text get their own ids.
     """
 
     def __init__(self, path: str) -> None:
         with open(f"{path}.tiktoken", "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
         self.slow = Tokenizer.from_file(f"{path}.json")
-        self.slow.encode_special_tokens = True
+        special = {token.content: i for i, token in self.slow.get_added_tokens_decoder().items()}
+        ranks = {token: rank for token, rank in ranks.items() if rank not in special.values()}
+        self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        sizes = {rank: len(token) for token, rank in ranks.items()} | {i: len(token.encode()) for token, i in special.items()}
+        self.token_bytes = np.zeros(max(sizes) + 1, dtype=np.int64)
+        self.token_bytes[list(sizes)] = list(sizes.values())
 
     def encode(self, text: str) -> list[int]:
         if len(text) > LONG_WORD:
             return self.slow.encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
+        return self.fast.encode(text, allowed_special="all")
 
     def encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids of the words, with each word's first place among them and number of ids.
@@ -53,7 +56,7 @@ class Vocabulary:
         first, last = data[ends[:-1][plain]], ends[1:][plain] - 1
         plain[plain] = _blank(first) & _visible(data[last - 1], data[last])
         joined = words.filter(pa.array(plain))
-        together = self.fast.encode_to_numpy("".join(joined.to_numpy(zero_copy_only=False))) if len(joined) else np.empty(0, np.uint32)
+        together = self.fast.encode_to_numpy("".join(joined.to_numpy(zero_copy_only=False)), allowed_special="all") if len(joined) else np.empty(0, np.uint32)
         alone = [np.asarray(self.encode(w), np.uint32) for w in words.filter(pa.array(~plain)).to_numpy(zero_copy_only=False)]
         counts = np.zeros(len(words), dtype=np.int64)
         word_ends = np.cumsum(np.diff(ends)[plain])

@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 #: Elements whose content is not shown.
 HIDDEN = {"script", "style", "template", "noscript", "head"}
 
+#: Elements that a head can hold; any other one, or text, ends a head that is not closed.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+
 #: Elements that begin and end a line.
 LINES = {
     "address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "dt", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
@@ -47,8 +50,15 @@ class _Text(HTMLParser):
         self.hidden: list[str] = []
         self.in_title = False
 
+    def end_head(self) -> None:
+        """What follows is shown, unless another element in the head still hides it."""
+        if self.hidden[-1:] == ["head"]:
+            self.hidden.clear()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.in_title = tag == "title"
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "body":
             self.hidden.clear()
         elif tag in HIDDEN:
@@ -66,7 +76,10 @@ class _Text(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.in_title:
             self.title.append(data)
-        elif not self.hidden:
+            return
+        if data.strip():
+            self.end_head()
+        if not self.hidden:
             self.parts.append(data.replace("\n", " "))
 
 
@@ -93,6 +106,19 @@ def split_response(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, _, value in (line.partition(":") for line in lines if line)], body
 
 
+def unpacked(body: bytes) -> bytes | None:
+    """All members of a compressed body, without what may trail them; None if it begins with none."""
+    parts = []
+    while body or not parts:
+        member = zlib.decompressobj(47)
+        try:
+            parts.append(member.decompress(body))
+        except zlib.error:
+            return b"".join(parts) if parts else None
+        body = member.unused_data
+    return b"".join(parts)
+
+
 def decoded(body: bytes, headers: dict[str, str]) -> str | None:
     """The body as text, or None if it holds no text or can't be unpacked."""
     kind = headers.get("content-type", "text/html").lower()
@@ -104,9 +130,8 @@ def decoded(body: bytes, headers: dict[str, str]) -> str | None:
             size = int(found[1], 16)
             body, rest = body + rest[found.end() : found.end() + size], rest[found.end() + size + 2 :]
     if headers.get("content-encoding", "identity").lower() in ("gzip", "deflate"):
-        try:
-            body = zlib.decompressobj(47).decompress(body)
-        except zlib.error:
+        body = unpacked(body)
+        if body is None:
             return None
     elif headers.get("content-encoding", "identity").lower() != "identity":
         return None

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from snapdiff.llm.classes import END, exchange, fit_classes, score_texts
+from snapdiff.llm.classes import exchange, fit_classes, score_texts
 
 
 def tokens(text):
@@ -37,18 +37,24 @@ def test_counts_and_unigram_scores_match_plain_arithmetic(spark, lexicon):
 
 def test_the_words_that_can_follow_have_probability_one_together(spark):
     train = spark.createDataFrame([("a b a c a b",), ("b a b a d",)], "text string")
-    model, _ = fitted = fit_classes(train, classes=4)
-    vocabulary = ["a", "b", "c", "d", "unseen"]
-    # "a" then a word then an end, less the known parts, leaves the probability of the word after "a".
-    scores = {r.t: r.score for r in score_texts(spark.createDataFrame([(w, w) for w in [*vocabulary, ""]], "t string, text string"), fitted).collect()}
-    kind = lambda word: model.classes[END if word is None else model.lexicon.to_pylist().index(word)]
-    to_end = lambda k: model.transition[k, model.classes[END]] + model.emission[END]
-    seen = sum(10 ** (scores[w] - to_end(kind(w))) for w in "abcd") + 10 ** scores[""]
-    start = model.classes[END]
-    free = sum(
-        10 ** (model.transition[start, model.classes[u]] + model.emission[u]) for u in range(END) if u >= 4
-    )
-    assert seen + free == pytest.approx(1, abs=1e-9)
+    model, words = fitted = fit_classes(train, classes=4)
+    home, end = {r["word"]: r["class"] for r in words.collect()}, 3
+    assert home.keys() == set("abcd") and end not in home.values()
+    # A text of one word, less the part of its end, leaves the probability of the word after a start.
+    scores = {r.t: r.score for r in score_texts(spark.createDataFrame([(w, w) for w in [*"abcd", ""]], "t string, text string"), fitted).collect()}
+    seen = sum(10 ** (scores[w] - model.transition[home[w], end]) for w in "abcd") + 10 ** scores[""]
+    unseen = sum(10 ** (model.transition[end, k] + model.unseen[k]) for k in range(end))
+    assert seen + unseen == pytest.approx(1, abs=1e-9)
+
+
+def test_words_of_one_ending_are_told_apart_by_their_neighbours(spark):
+    pick = np.random.default_rng(5)
+    frequent, rare = [str(i) for i in range(8)], [f"{i}xyz" for i in range(40)]
+    texts = [" ".join(side + pick.choice(frequent if pick.random() < 0.7 else rare) for _ in range(60)) for side in "lr" for _ in range(60)]
+    _, words = fit_classes(spark.createDataFrame([(t,) for t in texts], "text string"), classes=3, lexicon=16)
+    home = {r["word"]: r["class"] for r in words.collect()}
+    left, right = ({k for word, k in home.items() if word[0] == side and word.endswith("xyz")} for side in "lr")
+    assert len(left) == len(right) == 1 and left != right
 
 
 def likelihood(pairs, home):

@@ -14,9 +14,7 @@ from snapdiff.llm.packing import best_fit, pack_documents
 
 @pytest.fixture(scope="module")
 def tokenizer(tokenizer_dir):
-    loaded = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
 
 
 def check(pieces, texts, tokenizer, capacity):
@@ -48,7 +46,7 @@ def test_documents_come_back_and_sequences_are_full(spark, tokenizer, tokenizer_
     pick = random.Random(3)
     words = ["the", "Straße", "été", "x1", "don't", "\n\n", " ", "日本", " ", "--", "\t"]
     texts = {i: " ".join(pick.choices(words, k=pick.choice((0, 1, 5, 20, 60, 300)))) for i in range(200)}
-    texts |= {1000: None, 1001: "", 1002: "word " * 2000, 1003: " " * 30_000, 1004: "<|endoftext|>"}
+    texts |= {1000: None, 1001: "", 1002: "word " * 2000, 1003: " " * 30_000, 1004: "<|endoftext|>", 1005: "a <|endoftext|> b", 1006: "a  <|endoftext|>b<|endoftext|>\n c", 1007: "x" * 30_000 + "<|endoftext|>"}
     docs = spark.createDataFrame([(i, t, i) for i, t in texts.items()], "doc_id long, text string, length int").repartition(partitions)
     pieces = pack_documents(docs, os.path.join(tokenizer_dir, "byte_bpe_50k"), capacity=128).collect()
     used = check(pieces, texts, tokenizer, 128)

@@ -92,3 +92,10 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
         sorted([(4, long, "y"), (6, "other words here", None), (None, t, "n")], key=str) for t in (None, "")
     )
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(200)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[5]), (None, texts[5])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({*rows[:3], *rows[4:7]}, key=str)

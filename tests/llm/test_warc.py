@@ -66,3 +66,15 @@ def test_encodings_other_media_and_odd_messages(spark):
 def test_unclosed_elements_hide_no_text():
     assert plain_text("<head><title>t</title><body>seen<p>too") == ("seen\ntoo", "t")
     assert plain_text("a<script>x</script>b </style> c") == ("ab c", "")
+
+
+def test_a_head_that_is_not_closed_ends_where_the_page_begins():
+    assert plain_text("<head><title>t</title><meta name=a><script>no</script><h1>One</h1><p>two") == ("One\ntwo", "t")
+    assert plain_text("<html><head>\n<title>t</title>\nplain <b>text</b>") == ("plain text", "t")
+    assert plain_text("<head><noscript><img>no</noscript><title>t</title></head>seen") == ("seen", "t")
+
+
+def test_all_members_of_a_packed_body_are_read(spark):
+    body = gzip.compress(b"<p>one") + gzip.compress(b"<p>two") + gzip.compress(b"<p>three")
+    rows = [(1, message(body, b"Content-Encoding: gzip")), (2, message(body + bytes(8), b"Content-Encoding: gzip"))]
+    assert [r.block for r in derived(spark, rows).where("warc_type = 'conversion'").collect()] == ["one\ntwo\nthree"] * 2
