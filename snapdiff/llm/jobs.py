@@ -13,6 +13,7 @@ from snapdiff.llm.chat import format_conversations
 from snapdiff.llm.classes import fit_classes, score_texts
 from snapdiff.llm.forest import near_vectors
 from snapdiff.llm.licenses import scan_licenses
+from snapdiff.llm.lines import drop_repeated_lines
 from snapdiff.llm.mixing import mix_sources, word_count
 from snapdiff.llm.nearest import nearest_vectors
 from snapdiff.llm.packing import as_bytes, pack_documents
@@ -99,3 +100,9 @@ def neighbours_of_every_fiftieth(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of those whose id is divisible by 50, among all."""
     vectors = table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def lines_kept_once(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because others repeat them, with a checksum of the text it keeps."""
+    thinned = drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"), min_chars=40, min_docs=5)
+    return thinned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
