@@ -99,8 +99,12 @@ def digest_hex(values: Sequence[tuple[Column, T.DataType]], encoding: str = FRAM
 
 
 def digest_bin(values: Sequence[tuple[Column, T.DataType]], encoding: str = FRAMED) -> Column:
-    """SHA-256 of the encoded values as 32 raw bytes: half the shuffle size of hex."""
-    return F.unhex(digest_hex(values, encoding))
+    """SHA-256 of the encoded values as 32 raw bytes: half the shuffle size of hex.
+
+    It is declared never NULL. Otherwise each join on it would filter by it first, which
+    computes every digest twice.
+    """
+    return F.coalesce(F.unhex(digest_hex(values, encoding)), F.lit(b""))
 
 
 def column_values(df: DataFrame, cols: Sequence[str]) -> list[tuple[Column, T.DataType]]:

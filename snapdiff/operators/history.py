@@ -1,4 +1,4 @@
-"""Versioned (type-2) history of each key, built from a change feed."""
+"""Versioned (type-2) history of each key, built from a change feed or from full snapshots."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.functions.names import fresh_names, qcol
-from snapdiff.operators.latest import ordering, tie_breaker
+from snapdiff.operators.latest import keep_latest_rows, ordering, tie_breaker
 
 # Width of the time buckets that split one key's history across tasks.
 DEFAULT_BUCKET_SECONDS = 86_400
@@ -71,3 +71,27 @@ def scd2_versions(
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
     )
+
+
+def dimension_from_snapshots(prev: DataFrame, curr: DataFrame, key: str, ts_col: str, prev_date: str, curr_date: str) -> DataFrame:
+    """Versions of each key from two full snapshots taken on ``prev_date`` and ``curr_date``.
+
+    Each snapshot is reduced to the distinct rows with a key's greatest ``ts_col``; rows
+    without a key are left out. A row is valid from the first snapshot that holds it. It is
+    open (``valid_to`` NULL) if the current one does, else closed on ``curr_date`` with
+    ``end_reason`` ``changed``, or ``left`` if the key is gone. So the open rows are exactly
+    the reduced current snapshot. Columns are those of ``curr``, then these three.
+    """
+    was, now, own = fresh_names(["_was", "_now", "_own"], curr.columns)
+    reduced = lambda df: keep_latest_rows(df.where(qcol(key).isNotNull()).select(*[qcol(c) for c in curr.columns]), key, ts_col)
+    latest = reduced(curr)
+    both = reduced(prev).withColumns({was: F.lit(1), now: F.lit(0)}).unionByName(latest.withColumns({was: F.lit(0), now: F.lit(1)}))
+    versions = both.groupBy(*[qcol(c) for c in curr.columns]).agg(F.max(was).alias(was), F.max(now).alias(now))
+    present = curr.select(qcol(key).alias(own)).where(F.col(own).isNotNull()).distinct()
+    closed = F.col(now) == 0
+    return versions.join(present, qcol(key) == F.col(own), "left").select(
+        *[qcol(c) for c in curr.columns],
+        F.when(F.col(was) == 1, F.lit(prev_date)).otherwise(F.lit(curr_date)).cast("date").alias("valid_from"),
+        F.when(closed, F.lit(curr_date)).cast("date").alias("valid_to"),
+        F.when(closed & F.col(own).isNull(), F.lit("left")).when(closed, F.lit("changed")).alias("end_reason"),
+    )

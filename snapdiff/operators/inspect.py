@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdiff.functions.fingerprint import FRAMED, compare_token, digest_bin
+from snapdiff.functions.fingerprint import FRAMED, compare_token, digest_bin, framed
 from snapdiff.functions.names import fresh_names, qcol
 from snapdiff.operators.diff import (
     DELETE,
@@ -143,22 +143,34 @@ def changed_columns(
 
 def column_change_counts(prev: DataFrame, curr: DataFrame, key_cols) -> DataFrame:
     """One row per payload column: ``column_name`` and ``changed_rows``, the
-    number of updated pairs in which that column differs (0 if never)."""
-    pairs, keys, payload, changed, pn, _ = _token_pairs(prev, curr, key_cols)
-    sums = pairs.agg(
-        *[F.sum(F.when(changed[c], F.col(pn)).otherwise(F.lit(0))).alias(f"_c{i}") for i, c in enumerate(payload)]
-    )
-    stacked = sums.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(f"_c{i}"), F.lit(0)).cast("long").alias("changed_rows"))
-                    for i, c in enumerate(payload)
-                ]
-            )
-        ).alias("s")
+    number of updated pairs in which that column differs (0 if never).
+
+    No pair is formed. A key's m previous and n current rows make m x n pairs, and a value
+    that i and j of them hold makes i x j of these equal; what is left differs. Rows of one
+    key, column and value are added up in each task before they are shuffled.
+    """
+    keys = validate_inputs(prev, curr, key_cols)
+    payload = payload_columns(curr, keys)
+    pvals, cvals = payload_values(prev, curr, payload)
+    pks = fresh_names([f"_pk{i}" for i in range(len(keys))], list(prev.columns) + list(curr.columns))
+    has_key = reduce(lambda a, b: a & b, [F.col(p).isNotNull() for p in pks])
+    fixed = (T.NumericType, T.BooleanType, T.DatetimeType)
+    token = lambda c, dt: framed(c, dt) if isinstance(dt, fixed) else F.md5(framed(c, dt))
+
+    def counted(df, key, values, before, after):
+        tokens = F.array(*[token(c, dt) for c, dt in values]) if values else F.array().cast("array<string>")
+        return df.select(*[key(prev, curr, k).alias(p) for k, p in zip(keys, pks)], tokens.alias("tokens"), F.lit(before).alias("before"), F.lit(after).alias("after")).where(has_key)
+
+    both = counted(prev, match_key, pvals, 1, 0).unionByName(counted(curr, current_key, cvals, 0, 1))
+    pairs = F.coalesce(F.sum(F.col("before") * F.col("after")), F.lit(0))
+    sums = [F.sum("before").alias("before"), F.sum("after").alias("after")]
+    equal = both.select(*pks, "before", "after", F.posexplode("tokens").alias("place", "token")).groupBy(*pks, "place", "token").agg(*sums).groupBy("place").agg(pairs.alias("equal"))
+    total = both.groupBy(*pks).agg(*sums).agg(pairs.alias("total"))
+    names = prev.sparkSession.createDataFrame(list(enumerate(payload)), "place int, column_name string")
+    # One row of sums for each column, and one for all.
+    return names.join(F.broadcast(equal), "place", "left").join(F.broadcast(total)).select(
+        "column_name", (F.col("total") - F.coalesce("equal", F.lit(0))).cast("long").alias("changed_rows")
     )
-    return stacked.select("s.column_name", "s.changed_rows")
 
 
 def key_audit(df: DataFrame, key: str, table_name: str) -> DataFrame:

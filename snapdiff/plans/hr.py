@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from snapdiff.functions.fingerprint import DELIMITED, FRAMED, with_fingerprint
 from snapdiff.operators.approx import approx_distinct, hot_keys, update_share
 from snapdiff.operators.diff import FLAG_COL, INSERT, LOAD_TS_COL, NO_CHANGE, UPDATE, diff
-from snapdiff.operators.history import scd2_versions
+from snapdiff.operators.history import dimension_from_snapshots, scd2_versions
 from snapdiff.operators.inspect import (
     change_counts,
     changed_columns,
@@ -29,7 +29,9 @@ from snapdiff.operators.inspect import (
     key_audit,
     schema_drift,
 )
+from snapdiff.operators.joined import join_changes
 from snapdiff.operators.latest import keep_latest_rows, latest_per_key
+from snapdiff.operators.load import load_batches
 from snapdiff.operators.merge import apply_changes
 from snapdiff.operators.replay import diff_against_replay, replay_labels
 from snapdiff.operators.report import ordered, row_counts
@@ -48,6 +50,7 @@ ROSTER_KEY = ["dept_id", "emp_id"]
 BATCH_COL, INGEST_COL, SOURCE_COL = "batch_no", "ingested_at", "source_file"
 EVENT_TIME_COL = "updated_at"
 # Export files of each snapshot date, as file-name patterns.
+PREV_EXPORT_DATE, CURR_EXPORT_DATE = "2026-09-01", "2026-10-31"
 PREV_EXPORT_FILES = "hr_export_2026-09-01_*"
 CURR_EXPORT_FILES = "hr_export_2026-10-31_*"
 
@@ -235,6 +238,19 @@ def roster_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def staff_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every employee from the two exports: closed for those changed or gone, open for the current ones."""
+    return dimension_from_snapshots(*staff_snapshots(spark, folder), EMP_KEY, EVENT_TIME_COL, PREV_EXPORT_DATE, CURR_EXPORT_DATE)
+
+
+def assignment_list_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows to add to and remove from the published list of assignments with their employees' names and roles."""
+    roster = read_table(spark, folder, "roster_prev"), read_table(spark, folder, "roster_curr")
+    return join_changes(
+        roster, staff_snapshots(spark, folder), EMP_KEY, ["dept_id", EMP_KEY, "assignment_role", "alloc_pct"], ["first_name", "last_name", "role", "status"]
+    )
+
+
 def staff_changed_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct emp_id values with an insert or update, and which of the two."""
     prev, curr = staff_snapshots(spark, folder)
@@ -277,6 +293,22 @@ def feed_replay_vs_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return diff_against_replay(prev, feed, curr, EMP_KEY, EVENT_TIME_COL, BATCH_COL, INGEST_COL)
 
 
+def load_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all feed batches into the employee master and return the tally per batch.
+
+    The new master, the audit of inserted and updated images and the rejected rows are
+    written below the session's checkpoint folder. The tally comes last, so where it exists
+    the others are complete.
+    """
+    loaded = load_batches(read_table(spark, folder, "staff_prev"), feed_records(spark, folder), EMP_KEY, EVENT_TIME_COL, BATCH_COL, STAFF_COLUMNS)
+    out = new_work_dir(spark, "master")
+    write_snapshot(loaded.master, f"{out}/master")
+    write_audit(loaded.audit, f"{out}/audit")
+    write_snapshot(loaded.rejected, f"{out}/rejected")
+    write_snapshot(loaded.tally, f"{out}/tally")
+    return spark.read.parquet(f"{out}/tally")
+
+
 def feed_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """emp_id values holding a large share of the feed, with their shares."""
     return hot_keys(feed_records(spark, folder), EMP_KEY)

@@ -167,6 +167,29 @@ SELECT {_select(STAFF_COLUMNS)},
 FROM c LEFT JOIN p ON c.emp_id = p.emp_id
 """
 
+STAFF_DIMENSION_SQL = f"""
+WITH p AS (SELECT * FROM ({_LATEST.format(table='staff_prev')}) WHERE emp_id IS NOT NULL),
+     c AS (SELECT * FROM ({_LATEST.format(table='staff_curr')}) WHERE emp_id IS NOT NULL)
+SELECT *, DATE '2026-09-01' AS valid_from, NULL::DATE AS valid_to, NULL::VARCHAR AS end_reason FROM (FROM p INTERSECT FROM c)
+UNION ALL
+SELECT *, DATE '2026-10-31', NULL, NULL FROM (FROM c EXCEPT FROM p)
+UNION ALL
+SELECT *, DATE '2026-09-01', DATE '2026-10-31', CASE WHEN emp_id IN (SELECT emp_id FROM c) THEN 'changed' ELSE 'left' END
+FROM (FROM p EXCEPT FROM c)
+"""
+
+_LISTED = "dept_id, r.emp_id, assignment_role, alloc_pct, first_name, last_name, role, status"
+
+ASSIGNMENT_LIST_CHANGES_SQL = f"""
+WITH both_lists AS (
+  SELECT {_LISTED}, 1 AS n FROM roster_curr r JOIN staff_curr s ON r.emp_id = s.emp_id
+  UNION ALL
+  SELECT {_LISTED}, -1 FROM roster_prev r JOIN staff_prev s ON r.emp_id = s.emp_id
+)
+SELECT {_LISTED.replace('r.', '')}, CASE WHEN sum(n) > 0 THEN 'add' ELSE 'remove' END AS action, abs(sum(n))::BIGINT AS copies
+FROM both_lists GROUP BY ALL HAVING sum(n) <> 0
+"""
+
 FEED_BATCH_DIFF_SQL = f"""
 WITH c AS (SELECT {", ".join(STAFF_COLUMNS)} FROM staff_batches
            WHERE batch_no = (SELECT max(batch_no) FROM staff_batches))

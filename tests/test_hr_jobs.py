@@ -23,6 +23,8 @@ JOBS = [
     (hr.staff_change_summary_by_department, hr_sql.STAFF_CHANGE_SUMMARY_BY_DEPARTMENT_SQL),
     (hr.roster_change_summary, hr_sql.ROSTER_CHANGE_SUMMARY_SQL),
     (hr.staff_changed_keys, hr_sql.STAFF_CHANGED_KEYS_SQL),
+    (hr.staff_dimension, hr_sql.STAFF_DIMENSION_SQL),
+    (hr.assignment_list_changes, hr_sql.ASSIGNMENT_LIST_CHANGES_SQL),
     (hr.feed_history, hr_sql.FEED_HISTORY_SQL),
     (hr.feed_replay_labels, hr_sql.FEED_REPLAY_LABELS_SQL),
     (hr.feed_replay_vs_snapshot, hr_sql.FEED_REPLAY_VS_SNAPSHOT_SQL),

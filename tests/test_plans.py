@@ -27,13 +27,28 @@ def staff(spark):
     )
 
 
-def test_current_rows_are_read_once_and_no_python(spark, staff, no_auto_broadcast):
-    p = plan(diff(*staff, "emp_id").audit)
-    assert p.count("SortMergeJoin") == p.count("LeftOuter") == 2
-    assert p.count("staff_curr.parquet") == 1
+def final_plan(df):
+    """The plan that adaptive execution ended with."""
+    df.collect()
+    return plan(df).split("== Initial Plan ==")[0]
+
+
+def test_current_payload_moves_once_and_no_python(spark, staff, no_auto_broadcast):
+    p = final_plan(diff(*staff, "emp_id").audit)
+    moved = [line for line in p.splitlines() if "Exchange hashpartitioning(emp_id" in line]
+    assert len(moved) == 1 and "_curr_digest" in moved[0]
+    assert p.count("staff_prev.parquet") == 1 and "ReusedExchange" in p
     assert "Python" not in p and "ArrowEval" not in p
 
 
+def test_stored_outputs_compare_once(spark, staff):
+    changes = diff(*staff, "emp_id", with_deletes=True)
+    stored = changes.stored()
+    outputs = stored.split()
+    assert all("parquet" not in plan(out) for out in outputs)
+    assert sum(out.count() for out in outputs) + stored.deletes.count() == changes.audit.count()
+
+
 def test_previous_payload_does_not_cross_the_shuffle(spark, staff, no_auto_broadcast):
     p = plan(diff(*staff, "emp_id").audit)
     prev_side = [line for line in p.splitlines() if "Exchange hashpartitioning(_pk0" in line]
@@ -64,6 +79,6 @@ def test_small_current_batch_avoids_shuffles(spark, staff):
 
 
 def test_broadcast_falls_back_when_too_large(spark, staff, no_auto_broadcast):
-    df = diff(*staff, "emp_id", broadcast_prev=True, max_broadcast_rows=10).audit
+    df = diff(*staff, "emp_id", broadcast_prev=True, max_broadcast_bytes=10).audit
     p = plan(df)
     assert "SortMergeJoin" in p
