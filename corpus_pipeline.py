@@ -6,8 +6,10 @@ Each stage takes ``(spark, docs, folder)`` and gets what the one before it kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdiff.functions.names import fresh_name, fresh_names, qcol
 from snapdiff.llm.jobs import QUALITY_THRESHOLD, in_fold, table, vocabulary_path
 from snapdiff.llm.mixing import mix_sources
 from snapdiff.llm.packing import pack_documents
@@ -19,7 +21,8 @@ from snapdiff.sources.snapshots import new_work_dir
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that labelled documents like them speak for; one fold of labels is left for evaluation."""
     model = fit_quality(docs, table(spark, folder, "labels").where(~in_fold("doc_id", 4)))
-    return score_quality(docs, model, score="_quality").where(f"_quality >= {QUALITY_THRESHOLD}").select(*docs.columns)
+    score = fresh_name("_quality", docs.columns)
+    return score_quality(docs, model, score=score).where(F.col(score) >= QUALITY_THRESHOLD).select(*map(qcol, docs.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,8 +31,15 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document at least once, those of small sources up to twice."""
-    return mix_sources(docs).select(*docs.columns)
+    """Every document at least once, those of small sources up to twice, in the order of the mixture.
+
+    So whatever reads on from the start gets every source at its weight.
+    """
+    held = fresh_names([f"_{i}" for i in range(len(docs.columns))], docs.columns)
+    names = {"doc_id": "doc_id", "source": "source", "text": "text"} | {c: h for c, h in zip(docs.columns, held) if c not in ("doc_id", "source", "text")}
+    order = ["mix_block", "mix_rank"]
+    mixed = mix_sources(docs.select(*[qcol(c).alias(names[c]) for c in docs.columns]))
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(*[F.col(names[c]).alias(c) for c in docs.columns])
 
 
 def two_bytes(ids) -> bytes:

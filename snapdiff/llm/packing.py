@@ -26,8 +26,8 @@ from snapdiff.sources.snapshots import scratch_root
 #: Children of a node of the merge tree.
 FAN_IN = 8
 
-#: Pieces that a task packs at a time, which bounds its memory.
-GROUP_PIECES = 1 << 15
+#: Pieces that a task packs at a time, and their bytes, which bounds its memory.
+GROUP_PIECES, GROUP_BYTES = 1 << 15, 16 << 20
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,14 +77,13 @@ def pack_documents(
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = schema.fieldNames()
-        fresh, held, waiting = TaskContext.get().partitionId() << 32, [], 0
+        fresh, held = TaskContext.get().partitionId() << 32, []
         for batch in batches:
             for row, ids, bounds in token_blocks(batch.column(1), vocabulary, end):
                 held.append(_pieces(batch.column(0).slice(row, len(bounds) - 1), ids, bounds, capacity, content))
-                waiting += held[-1].num_rows
-                if waiting >= GROUP_PIECES:
+                if sum(x.num_rows for x in held) >= GROUP_PIECES or sum(x.nbytes for x in held) >= GROUP_BYTES:
                     yield from (packed := _packed(held, capacity, fresh)).rename_columns(names).to_batches()
-                    fresh, held, waiting = fresh + packed.num_rows, [], 0
+                    fresh, held = fresh + packed.num_rows, []
         if held:
             yield from _packed(held, capacity, fresh).rename_columns(names).to_batches()
 

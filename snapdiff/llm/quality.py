@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdiff.functions.names import qcol
 from snapdiff.llm.texts import row_blocks, word_spans, words_as_array
 
 #: Hashed pairs of neighbouring bytes; one more term holds the repetition of words.
@@ -135,11 +136,10 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", scor
     A column already called ``score`` is replaced. Null texts count as empty.
     """
     docs = docs.drop(score)
-    at, shared = docs.columns.index(text), docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = pa.array(shared.value.score(batch.column(at)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, score])
+    @F.arrow_udf(T.DoubleType())
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(texts))
 
-    return docs.mapInArrow(compute, T.StructType([*docs.schema.fields, T.StructField(score, T.DoubleType(), False)]))
+    return docs.withColumn(score, compute(qcol(text)))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdiff.functions.names import fresh_names
 from snapdiff.llm.components import connected_components
 from snapdiff.llm.groups import whole_groups
 from snapdiff.llm.texts import LOWER, row_blocks, single_spaced, word_spans
@@ -186,7 +187,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     The document with the smallest id stays; among repeated ids, the one whose text
     hashes lowest; of repeated rows, any one. A null id comes after all others.
     """
-    key, row = "_text_key", "_row_of_key"
+    key, row = fresh_names(["_text_key", "_row_of_key"], docs.columns)
     keyed = docs.withColumn(key, F.xxhash64(text))
     groups = _rooted_groups(keyed, doc_id, text, shingle_words, max_bits, (key,))
     stays = groups.groupBy("_root").agg(
