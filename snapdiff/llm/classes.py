@@ -175,19 +175,24 @@ def exchange(pairs: np.ndarray, classes: int, passes: int) -> np.ndarray:
     return home
 
 
-def with_classes(blocks: DataFrame, words: DataFrame) -> DataFrame:
-    """``blocks`` with ``found``: place, id, count and class of each of their words that ``words`` has."""
+def with_classes(blocks: DataFrame, words: DataFrame, value: str) -> DataFrame:
+    """``blocks`` with the place, class and ``value`` of each of their words that ``words`` has.
+
+    ``places`` holds place and class in one number and ``values`` the rest; both lists are
+    filled row by row, so they are in one order. Plain numbers take a fraction of the memory
+    that rows would.
+    """
     uses = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    found = uses.join(words.select("word", "id", "n", "class"), "word").groupBy("block").agg(
-        F.collect_list(F.struct("place", "id", "n", "class")).alias("found")
+    found = uses.join(words.select("word", value, "class"), "word").groupBy("block").agg(
+        F.collect_list(F.shiftleft(F.col("place").cast("long"), 16) + F.col("class")).alias("places"), F.collect_list(value).alias("values")
     )
     return blocks.join(found, "block", "left")
 
 
-def _found(row: dict[str, pa.Scalar]) -> list[np.ndarray]:
-    """Place, id, count and class of the words found for a block."""
-    found = row["found"].values
-    return [np.zeros(0, np.int64)] * 4 if found is None else [x.to_numpy().astype(np.int64) for x in found.flatten()]
+def _found(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, value and class of the words found for a block."""
+    places, values = (np.zeros(0, np.int64) if row[c].values is None else row[c].values.to_numpy() for c in ("places", "values"))
+    return places >> 16, values, places & 0xFFFF
 
 
 def _summed(ids: np.ndarray, home: np.ndarray, cells: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -224,7 +229,7 @@ def neighbours(blocks: DataFrame, words: DataFrame, classes: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, row in read_blocks(batches):
-            place, ids, _, home = _found(row)
+            place, ids, home = _found(row)
             if not len(place):
                 continue
             of_place, class_of = np.empty(len(ids), np.int64), np.empty(len(ids) + 1, np.int64)
@@ -246,7 +251,7 @@ def neighbours(blocks: DataFrame, words: DataFrame, classes: int) -> DataFrame:
         if len(held[0]):
             yield _listed(*held, size)
 
-    counted = with_classes(blocks.select("block", "words", "tokens", "bounds"), words).mapInArrow(count, kind)
+    counted = with_classes(blocks.select("block", "words", "tokens", "bounds"), words, "id").mapInArrow(count, kind)
     return counted.repartition("id").sortWithinPartitions("id").mapInArrow(add, kind).checkpoint()
 
 
@@ -379,12 +384,12 @@ def score_texts(docs: DataFrame, fitted: tuple[ClassModel, DataFrame], text: str
             others = pa.ipc.open_stream(row["others"].as_buffer()).read_next_batch()
             yield pa.RecordBatch.from_arrays([*others.columns, *_scores(model, block, _found(row))], schema.fieldNames())
 
-    return with_classes(text_blocks(docs, text, [f.name for f in kept]), words).mapInArrow(compute, schema)
+    return with_classes(text_blocks(docs, text, [f.name for f in kept]), words, "n").mapInArrow(compute, schema)
 
 
-def _scores(model: ClassModel, block: Block, found: list[np.ndarray]) -> list[pa.Array]:
+def _scores(model: ClassModel, block: Block, found: tuple[np.ndarray, ...]) -> list[pa.Array]:
     """The score columns of a block."""
-    end, (place, _, n, home) = len(model.unseen) - 1, found
+    end, (place, n, home) = len(model.unseen) - 1, found
     count, kind = np.zeros(len(block.words) + 1, np.int64), np.append(model.by_ending[endings(block.words)], end)
     count[place], kind[place], count[-1] = n, home, model.texts
     log = np.log10(count + 1)
