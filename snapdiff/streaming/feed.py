@@ -305,7 +305,8 @@ def change_counts_by_time(
     counts = timed.groupBy(F.col(scaled), F.col(FLAG_COL)).agg(
         F.sum(weight_col).cast("long").alias(ROW_COUNT)
     )
-    real = F.timestamp_micros(F.floor(F.unix_micros(F.col(scaled)) / 1000).cast("long"))
+    # Whole numbers: as doubles, neighbouring microseconds would fall together.
+    real = F.timestamp_micros(F.expr(f"unix_micros({scaled}) div 1000"))
     return counts.select(real.alias(EVENT_TIME), F.col(FLAG_COL), F.col(ROW_COUNT))
 
 
