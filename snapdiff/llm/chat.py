@@ -157,8 +157,11 @@ def format_conversations(
     A turn without a conversation stands alone. A null text counts as empty.
     """
     key = F.xxhash64(role, text, turn)
+    # Conversations are told apart by a number, which ids of other types get from a hash.
+    whole = isinstance(turns.schema[conv_id].dataType, T.IntegralType)
+    number = F.col(conv_id).cast("long") if whole else F.when(F.col(conv_id).isNotNull(), F.xxhash64(conv_id))
     plain = turns.select(
-        F.coalesce(F.col(conv_id).cast("long"), key).alias("conv"),
+        F.coalesce(number, key).alias("conv"),
         F.when(F.col(conv_id).isNull(), F.lit(-(2**62))).otherwise(F.coalesce(F.floor(F.col(turn) / STRETCH), F.lit(-(2**61)))).cast("long").alias("stretch"),
         F.col(conv_id).alias("conv_id"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.coalesce(text, F.lit("")).alias("text"), role_number(role).alias("number"),
         F.xxhash64(text).alias("text_key"),

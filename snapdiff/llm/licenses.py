@@ -51,6 +51,9 @@ NOTICE_PHRASES = {
 #: Words of the tags that a licence expression follows.
 TAGS = ("spdx license identifier", "license expression")
 
+#: What stands between a tag and its expression; without a colon or equals sign the words are prose.
+MARK = re.compile("[ \t\"']*[:=][ \t:=\"']*")
+
 #: Starts of licence identifiers and their labels; the longest that fits counts.
 IDENTIFIERS = {
     "0bsd": "bsd", "agpl": "agpl", "apache": "apache", "bsd": "bsd", "cc-by-": "cc-by", "cc-by-nc": "cc-by-nc", "cc-by-nd": "cc-by-nd",
@@ -193,9 +196,10 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _line(data: np.ndarray, start: int, stop: int) -> str:
-    """The rest of a tag's line, from behind its colon."""
+    """The rest of a tag's line, from behind its colon or equals sign; empty without one."""
     size = 256
     while not (cut := np.flatnonzero(data[start : min(start + size, stop)] == 0x0A)).size and start + size < stop:
         size *= 4
     line = data[start : start + cut[0] if cut.size else min(start + size, stop)].tobytes().decode(errors="replace")
-    return line.lstrip(" \t:=\"'")
+    mark = MARK.match(line)
+    return line[mark.end() :] if mark else ""

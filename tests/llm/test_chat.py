@@ -89,3 +89,12 @@ def test_odd_rows(spark):
     assert sorted(r.fragment for r in found[None]) == sorted([tag("user", "")] + [tag("user", "b")] * 2)
     assert len(found[2][0].fragment) == len(tag("user", "")) + 1_000_000
     assert format_conversations(docs.limit(0)).count() == 0
+
+
+def test_conversations_with_text_ids(spark):
+    # Made-up turns.
+    rows = [("a1", 0, "user", "hi"), ("a1", 1, "assistant", "hello"), ("b", 0, "user", "ho"), (None, 0, "user", "alone")]
+    named = format_conversations(spark.createDataFrame(rows, "conv_id string, turn long, role string, text string")).collect()
+    ids = {"a1": 1, "b": 2, None: None}
+    numbered = format_conversations(spark.createDataFrame([(ids[r[0]], *r[1:]) for r in rows], "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(str((ids[r[0]], *r[1:])) for r in named) == sorted(str(tuple(r)) for r in numbered)

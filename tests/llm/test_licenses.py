@@ -53,3 +53,11 @@ def test_tags_and_further_notices(spark):
     rows = scan_licenses(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.labels for r in rows] == [["gpl", "mit"], [], ["all-rights-reserved"], ["cc-by", "cc-by-nc"]]
     assert [r.score for r in rows] == [0.9, 0.0, 0.0, 0.2]
+
+
+@pytest.mark.parametrize(("text", "labels"), [
+    ("A license expression can be long", []), ("the SPDX license identifier is useful", []), ("license expression", []),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["apache", "mit"]), ('"license_expression": "isc"', ["isc"]), ("license-expression = 'MIT'", ["mit"]),
+])
+def test_only_a_marked_tag_has_an_expression(spark, text, labels):
+    assert scan_licenses(spark.createDataFrame([(text,)], "text string")).first().labels == labels
