@@ -7,12 +7,12 @@
   the copy with the smallest ordering, with the seen set in the state store.
 * :func:`upsert_latest` maintains a keyed current-state table, one committed
   version per micro-batch, so a restart neither loses nor reapplies a batch.
-* :func:`change_counts_by_time` counts labelled rows per event time and flag
-  with a watermark that drops late rows.
+* :func:`count_changes_by_day` counts labelled rows per day and flag, and sets late
+  rows apart.
 
 Every sink is exactly-once through the query's checkpoint: the file sink keeps
-a commit log, and ``foreachBatch`` sinks write one folder per batch id that a
-replay of the same batch id overwrites.
+a commit log, and ``foreachBatch`` sinks write each attempt at a micro-batch apart
+and tell readers which one counts.
 """
 
 from __future__ import annotations
@@ -271,128 +271,54 @@ def upsert_latest(
 
 WINDOW_START = "window_start"
 ROW_COUNT = "row_count"
+BATCH_ID = "batch_id"
 
 
-EVENT_TIME = "event_time"
-
+def count_changes_by_day(
+    weighted: DataFrame, weight_col: str, ts_col: str, root: str, checkpoint: str, *, delay_hours: int = 72, available_now: bool = True
+) -> StreamingQuery:
+    """Count a stream's labelled rows per UTC day of ``ts_col`` and flag, and its late rows.
 
-def change_counts_by_time(
-    weighted: DataFrame, weight_col: str, ts_col: str, *, delay_hours: int = 72
-) -> DataFrame:
-    """Streaming counts of labelled rows per event time and flag, late rows
-    dropped: ``event_time``, ``cdc_flag``, ``row_count``. Roll them up with
-    :func:`read_daily_counts`.
-
-    A row is late when its time is more than ``delay_hours`` before the
-    greatest time seen in earlier micro-batches (the watermark); rows without
-    a time are not counted. Counts sum the multiplicity of each labelled row.
-
-    Spark judges lateness by the grouping key that carries the watermark: for a
-    window key that is the window's end, which would keep late rows of a window
-    that is still open. Grouping by the event time itself makes the judgement
-    per row; the state then holds only the times within the delay, which the
-    watermark evicts. Spark also tracks watermarks in whole milliseconds, so
-    the watermark runs on the event time scaled by 1000 (a microsecond becomes a
-    millisecond), exact to the microsecond, with one extra scaled millisecond of
-    delay because Spark drops a row equal to the watermark and the rule keeps it.
+    A row is late when its time is more than ``delay_hours`` before the greatest time of all
+    earlier micro-batches, to the microsecond. Rows without a time are not counted. Each
+    micro-batch adds a few sums to the table at ``root`` and then its greatest time to the
+    table's log; a replayed micro-batch does so again, and readers take one of its attempts.
+    Read the results with :func:`read_daily_counts` and :func:`read_late_rows`.
     """
-    scaled = fresh_name("_event_time_x1000", weighted.columns)
-    timed = (
-        weighted.where(qcol(ts_col).isNotNull())
-        .withColumn(scaled, F.timestamp_micros(F.unix_micros(qcol(ts_col)) * 1000))
-        .withWatermark(scaled, f"{delay_hours * 1000} hours 1 millisecond")
-    )
-    counts = timed.groupBy(F.col(scaled), F.col(FLAG_COL)).agg(
-        F.sum(weight_col).cast("long").alias(ROW_COUNT)
-    )
-    # Whole numbers: as doubles, neighbouring microseconds would fall together.
-    real = F.timestamp_micros(F.expr(f"unix_micros({scaled}) div 1000"))
-    return counts.select(real.alias(EVENT_TIME), F.col(FLAG_COL), F.col(ROW_COUNT))
-
-
-def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Counts per UTC day (``window_start``) and flag from the sink of
-    :func:`change_counts_by_time`."""
-    latest = read_latest(spark, root, [EVENT_TIME, FLAG_COL])
-    day = F.window(F.col(EVENT_TIME), "1 day").getField("start")
-    return latest.groupBy(day.alias(WINDOW_START), F.col(FLAG_COL)).agg(
-        F.sum(ROW_COUNT).cast("long").alias(ROW_COUNT)
-    )
-
-
-def write_updates(
-    counts: DataFrame, root: str, checkpoint: str, *, available_now: bool = True
-) -> StreamingQuery:
-    """Sink for an update-mode aggregation: each micro-batch's changed rows go
-    to a fresh folder, committed to a log once written, so a replayed batch
-    never mixes with a half-written attempt and nothing is overwritten.
-    :func:`read_latest` gives the current value of every group."""
+    base = root.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        attempt = "a" + uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(
-            f"{root.rstrip('/')}/data/batch_id={batch_id}/attempt={attempt}"
+        session, attempt = batch.sparkSession, uuid.uuid4().hex
+        greatest = None
+        if batch_id > 0:
+            greatest = session.read.parquet(f"{base}/log").where(F.col(BATCH_ID) < batch_id).agg(F.unix_micros(F.max("greatest"))).first()[0]
+        late = F.lit(False) if greatest is None else F.unix_micros(qcol(ts_col)) < greatest - delay_hours * 3_600_000_000
+        sums = batch.where(qcol(ts_col).isNotNull()).groupBy(F.window(qcol(ts_col), "1 day")["start"].alias(WINDOW_START), FLAG_COL, late.alias("late")).agg(
+            F.sum(weight_col).cast("long").alias(ROW_COUNT), F.max(qcol(ts_col)).alias("greatest")
         )
-        batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").write.mode(
-            "append"
-        ).parquet(f"{root.rstrip('/')}/_commits")
+        sums.withColumns({BATCH_ID: F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}).write.mode("append").parquet(f"{base}/sums")
+        written = session.read.parquet(f"{base}/sums").where(F.col("attempt") == attempt)
+        done = written.agg(F.lit(batch_id).cast("long").alias(BATCH_ID), F.lit(attempt).alias("attempt"), F.max("greatest").alias("greatest"))
+        done.coalesce(1).write.mode("append").parquet(f"{base}/log")
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = weighted.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return start_single_watermark(writer, counts.sparkSession)
+    return writer.start()
 
 
-# Spark filters late rows with the previous micro-batch's watermark when it
-# allows chains of stateful operators; with one stateful operator, a row is
-# late against the watermark of its own micro-batch (the greatest event time
-# of all earlier micro-batches minus the delay).
-_ALLOW_CHAINS = "spark.sql.streaming.statefulOperator.allowMultiple"
+def _daily_sums(spark: SparkSession, root: str) -> DataFrame:
+    """The sums of one finished attempt of each micro-batch."""
+    base = root.rstrip("/")
+    attempts = spark.read.parquet(f"{base}/log").groupBy(BATCH_ID).agg(F.max("attempt").alias("attempt"))
+    return spark.read.parquet(f"{base}/sums").join(attempts, [BATCH_ID, "attempt"], "left_semi")
 
 
-def start_single_watermark(writer, spark: SparkSession) -> StreamingQuery:
-    """Start a query whose one stateful operator drops rows late against the
-    current micro-batch's watermark. The setting is captured when the query
-    starts and restored on the session afterwards."""
-    before = spark.conf.get(_ALLOW_CHAINS, None)
-    spark.conf.set(_ALLOW_CHAINS, "false")
-    try:
-        return writer.start()
-    finally:
-        if before is None:
-            spark.conf.unset(_ALLOW_CHAINS)
-        else:
-            spark.conf.set(_ALLOW_CHAINS, before)
+def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in time per UTC day (``window_start``) and flag, each once."""
+    return _daily_sums(spark, root).where("not late").groupBy(WINDOW_START, FLAG_COL).agg(F.sum(ROW_COUNT).alias(ROW_COUNT))
 
 
-def read_latest(spark: SparkSession, root: str, group_cols: Sequence[str]) -> DataFrame:
-    """Newest value of each group written by :func:`write_updates`, from
-    committed attempts only (one per batch id)."""
-    base = root.rstrip("/")
-    committed = (
-        spark.read.parquet(f"{base}/_commits")
-        .groupBy("batch_id")
-        .agg(F.max("attempt").alias("attempt"))
-    )
-    rows = spark.read.parquet(f"{base}/data").join(committed, ["batch_id", "attempt"], "left_semi")
-    value_cols = [c for c in rows.columns if c not in group_cols and c not in ("batch_id", "attempt")]
-    best = rows.groupBy(*[qcol(c) for c in group_cols]).agg(
-        F.max_by(F.struct(*[qcol(c) for c in value_cols]), F.col("batch_id")).alias("_v")
-    )
-    return best.select(*[qcol(c) for c in group_cols], *[F.col("_v").getField(c).alias(c) for c in value_cols])
-
-
-def dropped_late_rows(query: StreamingQuery) -> list[tuple[int, int]]:
-    """(batch id, rows dropped by the watermark) for the query's recent
-    micro-batches, from its progress reports. Spark checks lateness after each
-    task has combined rows of equal grouping key (event time and flag), so
-    such rows count once."""
-    out = []
-    for p in query.recentProgress:
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
-        out.append((int(p["batchId"]), int(dropped)))
-    return out
+def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows of each micro-batch were late (``batch_id``, ``dropped_rows``)."""
+    return _daily_sums(spark, root).groupBy(BATCH_ID).agg(F.sum(F.when(F.col("late"), F.col(ROW_COUNT)).otherwise(0)).alias("dropped_rows"))

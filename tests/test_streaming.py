@@ -8,16 +8,15 @@ from collections import Counter
 import pytest
 
 from snapdiff.streaming.feed import (
-    change_counts_by_time,
-    dropped_late_rows,
+    count_changes_by_day,
     first_copies,
     label_feed,
     labelled_weights,
     read_daily_counts,
+    read_late_rows,
     read_state,
     upsert_latest,
     write_append,
-    write_updates,
 )
 
 SCHEMA = "batch_no bigint, ingested_at timestamp, emp_id bigint, name string, updated_at timestamp"
@@ -107,18 +106,25 @@ def test_daily_counts_drop_late_rows(spark, prev, workdir):
     src = os.path.join(workdir, "feed")
     stage(spark, src, {
         1: [(1, ts(10), 1, "a", ts(10, 12)), (1, ts(10), 5, "e", ts(1))],
-        2: [(2, ts(11), 6, "f", ts(7, 13)), (2, ts(11), 7, "g", ts(7, 11)), (2, ts(11), 8, "h", None)],
+        2: [(2, ts(11), 6, "f", ts(7, 13)), (2, ts(11), 7, "g", ts(7, 11)), (2, ts(11), 7, "g", ts(7, 11)), (2, ts(11), 8, "h", None)],
         3: [(3, ts(12), 9, "i", ts(7, 13))],
     })
-    weighted, w = labelled_weights(stream(spark, src), prev, "emp_id", carry=["batch_no"], drop=["ingested_at"])
     root, ck = os.path.join(workdir, "counts"), os.path.join(workdir, "ck")
-    q = write_updates(change_counts_by_time(weighted, w, "updated_at"), root, ck)
-    q.awaitTermination()
-    got = {(r.window_start.day, r.cdc_flag): r.row_count for r in read_daily_counts(spark, root).collect()}
-    # Batch 2 sees a watermark of 10 Sep 12:00 - 72 h = 7 Sep 12:00: the row at
-    # 11:00 is late, the one at 13:00 is not. Batch 3 keeps the same watermark.
-    assert got == {(10, "U"): 1, (1, "I"): 1, (7, "I"): 2}
-    assert sum(d for _, d in dropped_late_rows(q)) == 1
+
+    def run():
+        weighted, w = labelled_weights(stream(spark, src), prev, "emp_id", carry=["batch_no"], drop=["ingested_at"])
+        count_changes_by_day(weighted, w, "updated_at", root, ck).awaitTermination()
+        return {(r.window_start.day, r.cdc_flag): r.row_count for r in read_daily_counts(spark, root).collect()}
+
+    # Batch 2 sees a greatest time of 10 Sep 12:00, less 72 h: 7 Sep 12:00. The two rows at
+    # 11:00 are late, the one at 13:00 is not. Batch 3 keeps the same limit.
+    assert run() == {(10, "U"): 1, (1, "I"): 1, (7, "I"): 2}
+    # Later runs go on where the last one stopped, and neighbouring microseconds all count.
+    close = [ts(10, 12) + dt.timedelta(microseconds=i) for i in range(500)]
+    edge = [ts(7, 12), ts(7, 12) - dt.timedelta(microseconds=1)]
+    stage(spark, src, {4: [(4, ts(13), 10, "j", t) for t in close + edge]})
+    assert run() == run() == {(10, "U"): 1, (10, "I"): 500, (1, "I"): 1, (7, "I"): 3}
+    assert sorted(r.dropped_rows for r in read_late_rows(spark, root).collect()) == [0, 0, 1, 2]
 
 
 def test_first_copies_can_forget_old_records(spark, workdir):
