@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,9 +44,13 @@ class Forest:
         return self.directions.shape[1]
 
     def leaves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of row and leaf, numbered through all trees."""
+        """Pairs of row and leaf, numbered through all trees.
+
+        Vectors may be shorter or longer than those that the trees were fitted on: the
+        directions are cut or go on from their start, which keeps the scale of the splits.
+        """
         rows, leaves = [], []
-        for tree, directions in enumerate(self.directions):
+        for tree, directions in enumerate(self.directions.take(np.arange(unit.shape[1]) % self.directions.shape[2], axis=2)):
             row, node, along = np.arange(len(unit)), np.zeros(len(unit), dtype=np.int64), unit @ directions.T
             for level in range(self.depth):
                 place, split = along[row, level], self.splits[tree, 2**level - 1 + node]
@@ -123,26 +128,31 @@ def near_vectors(
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest
     id reachable over links, and the vector that has it is kept. The trees are fitted on at
     most ``sample`` vectors; all are compared. Exact copies are compared once and counted in
-    full. Null or zero vectors, those with null or non-finite components or an unusual
-    length, and those without a label are linked to nothing. Repeated rows count as
-    vectors of their own, as do different vectors under one id.
+    full. Vectors of different lengths have no cosine; each length is compared in itself.
+    Null or zero vectors, those with null or non-finite components and those without a
+    label are linked to nothing. Repeated rows count as vectors of their own, as do
+    different vectors under one id.
     """
     scratch_root(rows.sparkSession)
     plain = rows.select(F.col(vec_id).alias("id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
     marks = [F.xxhash64("vector", "label").alias("mark"), F.xxhash64(F.lit(1), "vector", "label").alias("mark2")]
     good = plain.where(usable("vector") & F.col("label").isNotNull())
-    length = usual_length(good, "vector")
-    good = good.where(F.size("vector") == length)
     distinct = (
         good.groupBy(*marks).agg(F.min("id").alias("first_id"), F.count("*").alias("weight"), F.any_value("vector").alias("vector"), F.any_value("label").alias("label"))
         .withColumn("key", F.monotonically_increasing_id()).checkpoint()
     )
-    fitted = as_matrix(distinct.orderBy("mark", "mark2").limit(sample).select("vector").toArrow()["vector"])
+    usual = distinct.where(F.size("vector") == usual_length(distinct, "vector"))
+    fitted = as_matrix(usual.orderBy("mark", "mark2").limit(sample).select("vector").toArrow()["vector"])
     forest = rows.sparkSession.sparkContext.broadcast(grow_forest(fitted, distinct.count(), threshold, trees, leaf_rows, seed))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, leaf = forest.value.leaves(as_matrix(batch["vector"]))
+            row, leaf = np.zeros((2, 0), dtype=np.int64)
+            lengths = pc.list_value_length(batch["vector"]).to_numpy()
+            for length in np.unique(lengths):
+                alike = np.flatnonzero(lengths == length)
+                at, found = forest.value.leaves(as_matrix(batch["vector"].take(pa.array(alike))))
+                row, leaf = np.concatenate((row, alike[at])), np.concatenate((leaf, found))
             order = np.lexsort((leaf, row))
             ends = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=batch.num_rows)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(leaf[order]))], [*batch.schema.names, "leaves"])
@@ -163,7 +173,7 @@ def near_vectors(
                 told = np.flatnonzero((links > 0) | (root != np.arange(len(root))))
                 yield pa.RecordBatch.from_arrays([pa.array(key[told]), pa.array(links[told]), pa.array(key[root[told]])], ["key", "links", "root"])
 
-    entries = distinct.select("key", F.xxhash64("label").alias("group"), "weight", "vector")
+    entries = distinct.select("key", F.xxhash64("label", F.size("vector")).alias("group"), "weight", "vector")
     placed = entries.mapInArrow(place, T.StructType([*entries.schema.fields, T.StructField("leaves", T.ArrayType(T.LongType()))])).checkpoint()
     in_leaf = placed.withColumn("leaf", F.explode("leaves"))
     tiles = in_leaf.groupBy("leaf", "group").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
@@ -181,7 +191,7 @@ def near_vectors(
     grouped = distinct.join(links, "key", "left").join(roots, "key", "left").withColumn("group_key", F.coalesce("group_key", "key"))
     smallest = grouped.groupBy("group_key").agg(F.min("first_id").alias("component_id"))
     told = grouped.join(smallest, "group_key").select("mark", "mark2", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), "component_id")
-    alone = ~(usable("vector") & F.col("label").isNotNull() & (F.size("vector") == length))
+    alone = ~(usable("vector") & F.col("label").isNotNull())
     marked = plain.select("id", *(F.when(alone, None).otherwise(m).alias(n) for m, n in zip(marks, ("mark", "mark2"), strict=True)))
     return marked.join(told, ["mark", "mark2"], "left").select(
         F.col("id").alias(vec_id), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"),

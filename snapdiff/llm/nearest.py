@@ -13,6 +13,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapdiff.llm.groups import whole_groups
-from snapdiff.llm.vectors import as_matrix, usable, usual_length
+from snapdiff.llm.vectors import as_matrix, usable
 from snapdiff.sources.snapshots import scratch_root
 
 #: Children of a node.
@@ -137,27 +138,38 @@ def exact_neighbours(rows: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     return ranked(rows.select("id", "vector").mapInArrow(search, FOUND), k)
 
 
-def nearest_vectors(
-    rows: DataFrame, queries: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", k: int = 5,
-    recall: float = 0.95, sample: int = 20_000, leaf_rows: int = 256, calibration: int = 100, seed: int = 0,
-) -> DataFrame:
-    """The ``k`` nearest of ``rows`` for each of ``queries``: query_id, rank, vec_id, score.
+def search_leaves(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest ``rows`` that each query finds in every leaf it visits.
 
-    Nearness is the cosine, in double precision; ties go to the smaller id. A query does
-    not find rows with its own id. The tree is fitted on at most ``sample`` vectors, and
-    ``calibration`` queries decide how many leaves hold ``recall`` of the true neighbours;
-    every row is filed and can be found. Null or zero vectors, those with null or
-    non-finite components or an unusual length, and those without an id take no part.
-    Repeated rows count once. With fewer than ``k`` candidates all are returned.
+    Both have ``id``, ``vector`` and ``leaf``. Large leaves are dealt out by tiles.
     """
-    scratch_root(rows.sparkSession)
-    plain = lambda t: t.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector")).where(usable("vector") & F.col("id").isNotNull()).distinct()
-    filed, length = plain(rows), usual_length(rows.where(usable(vector)), vector)
-    filed, asked = filed.where(F.size("vector") == length), plain(queries).where(F.size("vector") == length).groupBy("id").agg(F.min("vector").alias("vector"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, ("leaf", "tile")):
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                part = table.slice(a, b - a)
+                ids, unit = part["id"].to_numpy(), as_matrix(part["vector"])
+                split = int(part["is_query"].to_numpy(zero_copy_only=False).argmax()) if part["is_query"][-1].as_py() else len(ids)
+                if 0 < split < len(ids):
+                    q, row, score = best_of(unit[split:], ids[split:], unit[:split], ids[:split], k)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[split:][q]), pa.array(ids[row]), pa.array(score)], ["query_id", "vec_id", "score"])
+
+    tiles = rows.groupBy("leaf").agg(F.ceil(F.count("*") / TILE).alias("tiles")).where("tiles > 1")
+    number = F.coalesce("tiles", F.lit(1).cast("long"))
+    dealt = rows.join(F.broadcast(tiles), "leaf", "left").select("leaf", F.pmod(F.xxhash64("id"), number).alias("tile"), F.lit(False).alias("is_query"), "id", "vector")
+    visited = queries.join(F.broadcast(tiles), "leaf", "left").select(
+        "leaf", F.explode(F.sequence(F.lit(0).cast("long"), number - 1)).alias("tile"), F.lit(True).alias("is_query"), "id", "vector"
+    )
+    both = dealt.unionByName(visited).repartition("leaf", "tile").sortWithinPartitions("leaf", "tile", "is_query")
+    return both.mapInArrow(search, FOUND)
+
+
+def search_by_tree(filed: DataFrame, asked: DataFrame, k: int, recall: float, sample: int, leaf_rows: int, calibration: int, seed: int) -> DataFrame:
+    """What the queries ``asked`` find among ``filed`` vectors, all of one length, in the leaves they visit."""
     chance = F.xxhash64("id", F.lit(seed))
     fitted = as_matrix(filed.orderBy(chance, "id").limit(sample).select("vector").toArrow()["vector"])
     tree = grow_tree(fitted, math.ceil(filed.count() / leaf_rows), seed)
-    shared = rows.sparkSession.sparkContext.broadcast(tree)
+    shared = filed.sparkSession.sparkContext.broadcast(tree)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,21 +191,32 @@ def nearest_vectors(
                 row = pa.array(np.repeat(np.arange(len(found)), list(map(len, found))))
                 yield pa.RecordBatch.from_arrays([part["id"].take(row), part["vector"].take(row), pa.array(np.concatenate(found).astype(np.int64))], ["id", "vector", "leaf"])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, ("leaf", "tile")):
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                part = table.slice(a, b - a)
-                ids, unit = part["id"].to_numpy(), as_matrix(part["vector"])
-                split = int(part["is_query"].to_numpy(zero_copy_only=False).argmax()) if part["is_query"][-1].as_py() else len(ids)
-                if 0 < split < len(ids):
-                    q, row, score = best_of(unit[split:], ids[split:], unit[:split], ids[:split], k)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[split:][q]), pa.array(ids[row]), pa.array(score)], ["query_id", "vec_id", "score"])
+    return search_leaves(leaves, asked.mapInArrow(visit, schema), k)
 
-    tiles = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / TILE).alias("tiles")).where("tiles > 1")
-    number = F.coalesce("tiles", F.lit(1).cast("long"))
-    dealt = leaves.join(F.broadcast(tiles), "leaf", "left").select("leaf", F.pmod(F.xxhash64("id"), number).alias("tile"), F.lit(False).alias("is_query"), "id", "vector")
-    visited = asked.mapInArrow(visit, schema).join(F.broadcast(tiles), "leaf", "left").select(
-        "leaf", F.explode(F.sequence(F.lit(0).cast("long"), number - 1)).alias("tile"), F.lit(True).alias("is_query"), "id", "vector"
-    )
-    both = dealt.unionByName(visited).repartition("leaf", "tile").sortWithinPartitions("leaf", "tile", "is_query")
-    return ranked(both.mapInArrow(search, FOUND), k).select("query_id", "rank", "vec_id", "score")
+
+def nearest_vectors(
+    rows: DataFrame, queries: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", k: int = 5,
+    recall: float = 0.95, sample: int = 20_000, leaf_rows: int = 256, calibration: int = 100, seed: int = 0,
+) -> DataFrame:
+    """The ``k`` nearest of ``rows`` for each of ``queries``: query_id, rank, vec_id, score.
+
+    Nearness is the cosine, in double precision; ties go to the smaller id. A query does
+    not find rows with its own id. A tree is fitted on at most ``sample`` vectors, and
+    ``calibration`` queries decide how many leaves hold ``recall`` of the true neighbours;
+    every row is filed and can be found. Vectors of different lengths have no cosine, so
+    each length is searched in itself: the most frequent one and any with over ``sample``
+    vectors by a tree of its own, the others exactly. Null or zero vectors, those with
+    null or non-finite components and those without an id take no part. Repeated rows
+    count once. With fewer than ``k`` candidates all are returned.
+    """
+    scratch_root(rows.sparkSession)
+    plain = lambda t: t.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector")).where(usable("vector") & F.col("id").isNotNull()).distinct()
+    filed, asked, length = plain(rows), plain(queries).groupBy("id").agg(F.min("vector").alias("vector")), F.size("vector")
+    sizes = filed.groupBy(length.alias("length")).agg(F.count("*").alias("n"))
+    told = sizes.agg(F.max_by("length", F.struct("n", "length")).alias("usual"), F.collect_list(F.when(F.col("n") > sample, F.col("length"))).alias("large"), F.count("*").alias("all")).first()
+    own_tree = sorted({told["usual"] or 0, *told["large"]})
+    found = [search_by_tree(filed.where(length == n), asked.where(length == n), k, recall, sample, leaf_rows, calibration, seed) for n in own_tree]
+    if told["all"] > len(own_tree):
+        rest = lambda t: t.where(~length.isin(own_tree)).withColumn("leaf", length.cast("long"))
+        found.append(search_leaves(rest(filed), rest(asked), k))
+    return ranked(reduce(DataFrame.unionByName, found), k).select("query_id", "rank", "vec_id", "score")

@@ -15,7 +15,7 @@ def usable(vector: str) -> Column:
 
 
 def usual_length(rows: DataFrame, vector: str) -> int:
-    """The most frequent number of components; 0 without rows. Vectors of other lengths can't be compared."""
+    """The most frequent number of components; 0 without rows."""
     found = rows.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
     return found["n"] if found else 0
 

@@ -58,6 +58,22 @@ def test_vectors_without_a_direction_or_label_link_to_nothing(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_each_length_is_compared_in_itself(spark):
+    pick, rows, expected = np.random.default_rng(4), [], {}
+    for length, n in ((16, 900), (5, 300), (40, 300)):
+        centres = pick.standard_normal((n // 3, length))
+        vectors = np.repeat(centres, 3, axis=0) + 0.01 * pick.standard_normal((n, length))
+        ids = np.arange(len(rows), len(rows) + n)
+        rows += [(int(i), v.tolist(), 1) for i, v in zip(ids, vectors, strict=True)]
+        expected |= dict(zip(ids.tolist(), zip(*(x.tolist() for x in plain(ids, vectors, np.ones(n), 0.93)), strict=True), strict=True))
+    rows += [(5000, [1.0, 0.0], 1), (5001, [1.0, 0.0, 0.0], 1), (5002, [2.0, 0.0, 0.0], 1)]
+    expected |= {5000: (0, 5000), 5001: (1, 5001), 5002: (1, 5001)}
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), leaf_rows=100).collect()
+    assert len(found) == len(rows)
+    assert np.mean([expected[r.vec_id] == (r.n_links, r.component_id) for r in found]) > 0.99
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found if r.vec_id >= 5000} == {i: expected[i] for i in (5000, 5001, 5002)}
+
+
 def test_a_dense_cluster_does_not_multiply_down_the_tree():
     _, vectors, _ = made(1, [(3000, 0.001)], 1000)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

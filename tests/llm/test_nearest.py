@@ -47,3 +47,21 @@ def test_few_candidates_and_vectors_without_a_direction(spark):
     assert found == [(1, 1, 2, pytest.approx(math.sqrt(0.5))), (1, 2, 3, -1.0)]
     assert nearest_vectors(table.limit(0), table).count() == 0
     assert nearest_vectors(table, table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("sample", [20_000, 250])
+def test_each_length_is_searched_in_itself(spark, sample):
+    pick, parts, start = np.random.default_rng(6), [], 0
+    for length, n in ((8, 600), (3, 300), (12, 4)):
+        parts.append((np.arange(start, start + n), pick.standard_normal((n, length))))
+        start += n
+    rows = spark.createDataFrame([(int(i), v.tolist()) for ids, vectors in parts for i, v in zip(ids, vectors, strict=True)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors(rows, rows.where("vec_id % 20 = 0 or vec_id >= 900"), leaf_rows=60, sample=sample).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    for ids, vectors in parts:
+        asked = [i for i in ids.tolist() if i % 20 == 0 or i >= 900]
+        true = {i: {j for j, _ in plain(ids, vectors, i, 5)} for i in asked}
+        assert all(len(found[i]) == len(true[i]) for i in asked)
+        share = sum(len(found[i] & true[i]) for i in asked) / sum(map(len, true.values()))
+        assert share == 1 if len(ids) < min(sample, 600) else share > 0.85
