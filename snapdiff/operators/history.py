@@ -31,45 +31,28 @@ def scd2_versions(
     and time collapse to the one greatest by ``tiebreak_cols``. A late row
     takes its place by time and splits the interval it falls in.
 
-    The successor of each version is found in two levels so that no task has
-    to hold a whole key: first within (key, time bucket), then, for the last
-    version of a bucket, the first version of the key's next non-empty bucket,
-    looked up in a table of one row per (key, bucket).
+    The successor of each version is found from keys and times alone, in two levels, so
+    that no task has to hold a whole key: first within (key, time bucket), then, for the
+    last time of a bucket, the first one of the key's next non-empty bucket. The rows
+    themselves are shuffled once.
     """
-    row, bucket, nxt, first_ts, next_first = fresh_names(
-        ["_row", "_bucket", "_next_in_bucket", "_bucket_first", "_next_bucket_first"], feed.columns
-    )
-    versions = (
-        feed.where(qcol(key).isNotNull() & qcol(ts_col).isNotNull())
-        .groupBy(qcol(key).alias("_vk"), qcol(ts_col).alias("_vt"))
-        .agg(
-            F.max_by(
-                F.struct(*[qcol(c) for c in keep_cols]),
-                ordering([*tiebreak_cols, tie_breaker(feed.select(*[qcol(c) for c in keep_cols]))]),
-            ).alias(row)
-        )
-        .select(*[F.col(row).getField(c).alias(c) for c in keep_cols])
-    )
-    bucket_expr = F.floor(F.unix_micros(qcol(ts_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    versions = versions.withColumn(bucket, bucket_expr)
-    in_bucket = Window.partitionBy(qcol(key), F.col(bucket)).orderBy(qcol(ts_col))
-    versions = versions.withColumn(nxt, F.lead(qcol(ts_col)).over(in_bucket))
+    row, k, t, bucket, nxt = fresh_names(["_row", "_key", "_time", "_bucket", "_next"], feed.columns)
+    dated = feed.where(qcol(key).isNotNull() & qcol(ts_col).isNotNull())
+    at = [qcol(key).alias(k), qcol(ts_col).alias(t)]
+    newest = ordering([*tiebreak_cols, tie_breaker(feed.select(*[qcol(c) for c in keep_cols]))])
+    versions = dated.groupBy(*at).agg(F.max_by(F.struct(*[qcol(c) for c in keep_cols]), newest).alias(row))
 
-    firsts = versions.groupBy(qcol(key).alias("_fk"), F.col(bucket).alias("_fb")).agg(
-        F.min(qcol(ts_col)).alias(first_ts)
-    )
-    by_bucket = Window.partitionBy("_fk").orderBy("_fb")
-    firsts = firsts.withColumn(next_first, F.lead(first_ts).over(by_bucket)).drop(first_ts)
-
-    joined = versions.join(
-        firsts, on=(qcol(key) == F.col("_fk")) & (F.col(bucket) == F.col("_fb")), how="left"
-    )
-    valid_to = F.coalesce(F.col(nxt), F.col(next_first))
-    return joined.select(
-        *[qcol(c) for c in keep_cols],
-        qcol(ts_col).alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+    width = F.lit(bucket_seconds * 1_000_000)
+    times = dated.select(*at).distinct().withColumn(bucket, F.floor(F.unix_micros(t) / width).cast("long"))
+    times = times.withColumn(nxt, F.lead(t).over(Window.partitionBy(k, bucket).orderBy(t)))
+    firsts = times.groupBy(k, bucket).agg(F.min(t).alias("_first"))
+    firsts = firsts.select(k, bucket, F.lead("_first").over(Window.partitionBy(k).orderBy(bucket)).alias("_later"))
+    ends = times.join(firsts, [k, bucket]).select(k, t, F.coalesce(nxt, "_later").alias(nxt))
+    return versions.join(ends, [k, t]).select(
+        *[F.col(row).getField(c).alias(c) for c in keep_cols],
+        F.col(t).alias("valid_from"),
+        F.col(nxt).alias("valid_to"),
+        F.col(nxt).isNull().alias("is_current"),
     )
 
 
