@@ -3,10 +3,10 @@
 * :func:`label_feed` labels each feed row against a fixed previous snapshot as
   it arrives: a stream-static left join, so no state is kept between
   micro-batches and the previous snapshot is reduced to its digest index once.
-* :func:`first_copies` drops redelivered copies, keeping per distinct record
-  the copy with the smallest ordering, with the seen set in the state store.
-* :func:`upsert_latest` maintains a keyed current-state table, one committed
-  version per micro-batch, so a restart neither loses nor reapplies a batch.
+* :func:`keep_first_copies` keeps the first copy of every distinct record, and
+  :func:`upsert_latest` the newest row of every key, both as a table in the state store
+  that :func:`read_state` reads; a restart neither loses nor reapplies a batch.
+* :func:`first_copies` passes first copies on as a stream and can forget old records.
 * :func:`count_changes_by_day` counts labelled rows per day and flag, and sets late
   rows apart.
 
@@ -21,16 +21,17 @@ import uuid
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from snapdiff.functions.fingerprint import digest_hex
+from snapdiff.functions.fingerprint import digest_bin, digest_hex
 from snapdiff.functions.names import fresh_name, qcol
 from snapdiff.operators.diff import FLAG_COL, diff
-from snapdiff.operators.latest import latest_per_key
+from snapdiff.operators.latest import latest_per_key, tie_breaker
 
 
 def label_feed(
@@ -101,9 +102,12 @@ def first_copies(
     types = {f.name: f.dataType for f in feed.schema.fields}
     dk = fresh_name("_record_digest", feed.columns)
     keyed = feed.withColumn(dk, digest_hex([(qcol(c), types[c]) for c in record_cols]))
-    out_schema = T.StructType([f for f in feed.schema.fields])
     out_cols = list(feed.columns)
     order = list(order_cols)
+    # pandas takes NaN for NULL, so numbers that can be NaN travel as text.
+    real = [c for c in out_cols if isinstance(types[c], T.FractionalType) and c not in order]
+    keyed = keyed.withColumns({c: qcol(c).cast("string") for c in real})
+    out_schema = keyed.drop(dk).schema
     expiring = expire_after_seconds is not None
     if expiring:
         if arrival_col is None:
@@ -133,70 +137,47 @@ def first_copies(
     timeout = GroupStateTimeout.EventTimeTimeout if expiring else GroupStateTimeout.NoTimeout
     return keyed.groupBy(dk).applyInPandasWithState(
         pick_first, out_schema, "first_arrival_ms long", "append", timeout
-    )
-
-
-# ------------------------------------------------------------- state table
+    ).withColumns({c: qcol(c).cast(types[c]) for c in real})
 
-_ORDER = "_order"
-_VERSION = "version"
 
-
-def _state_order(ts, source: int, batch, ingest):
-    """Order of candidate rows: time (NULL lowest), feed (1) over seed (0),
-    then batch number and ingest time."""
-    return F.struct(
-        ts.cast("timestamp").alias("t"),
-        F.lit(source).alias("s"),
-        batch.cast("long").alias("b"),
-        ingest.cast("timestamp").alias("i"),
-    )
+# ------------------------------------------------------------- state tables
 
 
-def _attempt_path(root: str, version: int) -> str:
-    """A fresh folder for one attempt at writing ``version``; never reused."""
-    return f"{root.rstrip('/')}/data/v={version}/attempt={uuid.uuid4().hex}"
+def _keep_per_key(rows: DataFrame, keys: Sequence[Column], chosen: Column, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep the ``chosen`` aggregate of each key in the state store, for :func:`read_state`."""
+    writer = rows.groupBy(*keys).agg(chosen).writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
-def _log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_versions"
+def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The rows that :func:`upsert_latest` or :func:`keep_first_copies` holds after its last finished micro-batch."""
+    state = spark.read.format("statestore").load(checkpoint)
+    row = state.schema["value"].dataType.names[0]  # the aggregate keeps the row first, then what orders it
+    return state.select(F.col("value").getField(row).alias("row")).select("row.*")
 
 
-def _committed(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """(version, folder) of the newest committed version, or None."""
+def _has_finished_a_batch(spark: SparkSession, checkpoint: str) -> bool:
     try:
-        log = spark.read.parquet(_log_path(root))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
+        spark.read.format("statestore").load(checkpoint)
+    except PySparkException as error:
+        if error.getCondition() == "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            return False
         raise
-    row = log.agg(F.max_by(F.struct(_VERSION, "path"), F.col(_VERSION)).alias("v")).first()
-    return None if row is None or row.v is None else (row.v[_VERSION], row.v["path"])
-
-
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Newest committed version of a state table, or None before seeding."""
-    found = _committed(spark, root)
-    return None if found is None else found[0]
-
+    return True
 
-def _write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write one version to a fresh folder, then commit it to the log. A crash
-    before the commit leaves a folder no reader looks at."""
-    path = _attempt_path(root, version)
-    df.write.mode("errorifexists").parquet(path)
-    df.sparkSession.createDataFrame([(version, path)], f"{_VERSION} long, path string").write.mode(
-        "append"
-    ).parquet(_log_path(root))
-    return path
 
+def keep_first_copies(feed: DataFrame, record_cols: Sequence[str], order_cols: Sequence[str], checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Keep each distinct record (equal in ``record_cols``, NULLs equal) once, as :func:`read_state` returns it.
 
-def read_state(spark: SparkSession, root: str) -> DataFrame:
-    """The current rows of a state table (its newest committed version)."""
-    found = _committed(spark, root)
-    if found is None:
-        raise ValueError(f"no committed state table at {root}")
-    return spark.read.parquet(found[1]).drop(_ORDER)
+    Of all its copies, in whatever micro-batch they come, the one with the smallest
+    ``order_cols`` stays (NULL after any value). Each micro-batch only touches the records it holds.
+    """
+    types = {f.name: f.dataType for f in feed.schema.fields}
+    order = F.struct(*[part for c in order_cols for part in (qcol(c).isNull(), qcol(c))])
+    first = F.min_by(F.struct(*[qcol(c) for c in feed.columns]), order)
+    return _keep_per_key(feed, [digest_bin([(qcol(c), types[c]) for c in record_cols]).alias("record")], first, checkpoint, available_now)
 
 
 def upsert_latest(
@@ -207,64 +188,37 @@ def upsert_latest(
     batch_col: str,
     ingest_col: str,
     columns: Sequence[str],
-    root: str,
+    seed_path: str,
     checkpoint: str,
     *,
     available_now: bool = True,
-    max_broadcast_keys: int = 2_000_000,
 ) -> StreamingQuery:
-    """Keep a table of the newest ``columns`` row per non-NULL ``key``.
-
-    Seeded with the seed's newest row per key; each micro-batch then upserts
-    by the order (time, feed over seed, batch, ingest time), NULL time lowest,
-    so a late row older than the stored one changes nothing. Version n+1 is
-    written from version n into a fresh folder and committed to a small
-    version log only after it is complete; a replayed batch id finds its
-    version committed and does nothing, and nothing is ever overwritten.
-    Readers use :func:`read_state`.
-
-    The keys of a micro-batch split the stored table into untouched rows,
-    copied as they are, and touched rows, merged with the batch; they are
-    broadcast when there are at most ``max_broadcast_keys`` of them.
+    """Keep the newest ``columns`` row per non-NULL ``key``, as :func:`read_state` returns it.
+
+    Rows are ordered by time (NULL lowest), feed over seed, batch and ingest time; a late
+    row older than the stored one changes nothing, and of rows tied on all of these the
+    choice is repeatable. The table lives in the state store, so a micro-batch touches
+    only the keys it holds, and a restart goes on from the last finished one.
+
+    The seed's newest row per key is written to ``seed_path`` and enters with the first
+    micro-batch. Until one has finished, every start writes the seed again, as the last
+    attempt may have been cut short; rows that come twice change nothing.
     """
     spark = feed.sparkSession
-    seed_order = _state_order(qcol(ts_col), 0, F.lit(None), F.lit(None))
 
-    known = {"committed": _committed(spark, root)}
-    if known["committed"] is None:  # first start: write version 0
-        seeded = seed.where(qcol(key).isNotNull()).select(
-            *[qcol(c) for c in columns], seed_order.alias(_ORDER)
+    def ordered(df: DataFrame, source: int, batch: Column, ingest: Column) -> DataFrame:
+        rows = df.where(qcol(key).isNotNull())
+        order = F.struct(
+            qcol(ts_col).cast("timestamp").alias("time"), F.lit(source).alias("source"), batch.cast("long").alias("batch"),
+            ingest.cast("timestamp").alias("ingest"), tie_breaker(df.select(*[qcol(c) for c in columns])).cast("long").alias("tie"),
         )
-        known["committed"] = (0, _write_version(latest_per_key(seeded, key, [_ORDER]), root, 0))
-
-    cols = list(columns)
+        return rows.select(F.struct(*[qcol(c) for c in columns]).alias("row"), order.alias("order"))
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        target = batch_id + 1
-        current, current_path = known["committed"]
-        if current >= target:
-            return
-        session = batch.sparkSession
-        base = session.read.parquet(current_path)
-        upd = batch.where(qcol(key).isNotNull()).select(
-            *[qcol(c) for c in cols],
-            _state_order(qcol(ts_col), 1, qcol(batch_col), qcol(ingest_col)).alias(_ORDER),
-        )
-        upd = latest_per_key(upd, key, [_ORDER])
-        keys = upd.select(qcol(key).alias("_uk"))
-        if keys.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
-            # The batch's keys are counted: broadcasting them splits the stored
-            # table into untouched and touched rows with no shuffle of it.
-            keys = F.broadcast(keys)
-        untouched = base.join(keys, qcol(key) == F.col("_uk"), "left_anti")
-        touched = base.join(keys, qcol(key) == F.col("_uk"), "left_semi")
-        winners = latest_per_key(touched.unionByName(upd), key, [_ORDER])
-        known["committed"] = (target, _write_version(untouched.unionByName(winners), root, target))
-
-    writer = feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    seeded = ordered(latest_per_key(seed, key, [ts_col]), 0, F.lit(None), F.lit(None))
+    if not _has_finished_a_batch(spark, checkpoint):
+        seeded.write.mode("append").parquet(seed_path)
+    rows = ordered(feed, 1, qcol(batch_col), qcol(ingest_col)).unionByName(spark.readStream.schema(seeded.schema).parquet(seed_path))
+    return _keep_per_key(rows, [F.col("row").getField(key).alias("key")], F.max_by("row", "order"), checkpoint, available_now)
 
 
 # -------------------------------------------------------------- monitoring

@@ -6,10 +6,12 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapdiff.streaming.feed import (
     count_changes_by_day,
     first_copies,
+    keep_first_copies,
     label_feed,
     labelled_weights,
     read_daily_counts,
@@ -93,15 +95,48 @@ def test_upsert_latest_state_and_restart(spark, prev, workdir):
         upsert_latest(stream(spark, src), prev, "emp_id", "updated_at", "batch_no", "ingested_at", RECORD, root, ck).awaitTermination()
 
     run()
-    state = {r.emp_id: r.name for r in read_state(spark, root).collect()}
+    state = {r.emp_id: r.name for r in read_state(spark, ck).collect()}
     assert state == {1: "ann2", 2: "bob", 3: "cy-b"}
     stage(spark, src, {3: [(3, ts(4), 4, "dee", None), (3, ts(4), 1, "late", ts(1))]})
     run()
     run()
-    state = {r.emp_id: r.name for r in read_state(spark, root).collect()}
+    state = {r.emp_id: r.name for r in read_state(spark, ck).collect()}
     assert state == {1: "ann2", 2: "bob", 3: "cy-b", 4: "dee"}
 
 
+def test_a_seed_cut_short_is_written_again(spark, prev, workdir):
+    src = os.path.join(workdir, "feed")
+    stage(spark, src, {1: [(1, ts(2), 1, "ann2", ts(2))]})
+    root, ck = os.path.join(workdir, "seed"), os.path.join(workdir, "ck")
+    start = lambda seed: upsert_latest(stream(spark, src), seed, "emp_id", "updated_at", "batch_no", "ingested_at", RECORD, root, ck)
+    os.makedirs(os.path.join(root, "_temporary"))  # what a lost attempt leaves behind
+    start(prev).awaitTermination()
+    files = set(glob.glob(os.path.join(root, "*.parquet")))
+    start(prev).awaitTermination()
+    assert files == set(glob.glob(os.path.join(root, "*.parquet")))
+    assert {r.emp_id: r.name for r in read_state(spark, ck).collect()} == {1: "ann2", 2: "bob", 3: "cy"}
+
+
+def test_first_copies_are_kept_over_restarts_with_their_values(spark, workdir):
+    src, ck, out = (os.path.join(workdir, name) for name in ("feed", "ck", "out"))
+    nan = F.when(F.col("emp_id") == 1, float("nan")).alias("rating")
+    record = [*RECORD, "rating"]
+    read = lambda: stream(spark, src).select("*", nan)
+
+    def run():
+        keep_first_copies(read(), record, ["batch_no", "ingested_at"], ck).awaitTermination()
+        rows = read_state(spark, ck)
+        assert rows.columns == ["batch_no", "ingested_at", *record]
+        return sorted((r.batch_no, r.ingested_at.day, r.ingested_at.hour, str(r.emp_id), str(r.rating)) for r in rows.collect())
+
+    stage(spark, src, {5: [(5, ts(5, 5), 1, "ann", ts(1)), (5, ts(5, 3), 1, "ann", ts(1)), (5, ts(5, 4), None, "n", None)]})
+    assert run() == [(5, 5, 3, "1", "nan"), (5, 5, 4, "None", "None")]
+    stage(spark, src, {6: [(6, ts(6), 1, "ann", ts(1)), (6, ts(6), 2, "bob", ts(1)), (4, ts(4), None, "n", None)]})
+    assert run() == run() == [(4, 4, 0, "None", "None"), (5, 5, 3, "1", "nan"), (6, 6, 0, "2", "None")]
+    write_append(first_copies(read(), record, ["batch_no", "ingested_at"]), out, os.path.join(workdir, "ck2")).awaitTermination()
+    assert {(r.emp_id, str(r.rating)) for r in spark.read.parquet(out).collect()} == {(1, "nan"), (None, "None"), (2, "None")}
+
+
 def test_daily_counts_drop_late_rows(spark, prev, workdir):
     src = os.path.join(workdir, "feed")
     stage(spark, src, {
