@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from snapdiff.llm.classes import exchange, fit_classes, score_texts
+from snapdiff.llm.classes import exchange, fit_classes, score_texts, word_classes
 
 
 def tokens(text):
@@ -38,7 +38,7 @@ def test_counts_and_unigram_scores_match_plain_arithmetic(spark, lexicon):
 def test_the_words_that_can_follow_have_probability_one_together(spark):
     train = spark.createDataFrame([("a b a c a b",), ("b a b a d",)], "text string")
     model, words = fitted = fit_classes(train, classes=4)
-    home, end = {r["word"]: r["class"] for r in words.collect()}, 3
+    home, end = {r["word"]: r["class"] for r in word_classes(words).collect()}, 3
     assert home.keys() == set("abcd") and end not in home.values()
     # A text of one word, less the part of its end, leaves the probability of the word after a start.
     scores = {r.t: r.score for r in score_texts(spark.createDataFrame([(w, w) for w in [*"abcd", ""]], "t string, text string"), fitted).collect()}
@@ -52,7 +52,7 @@ def test_words_of_one_ending_are_told_apart_by_their_neighbours(spark):
     frequent, rare = [str(i) for i in range(8)], [f"{i}xyz" for i in range(40)]
     texts = [" ".join(side + pick.choice(frequent if pick.random() < 0.7 else rare) for _ in range(60)) for side in "lr" for _ in range(60)]
     _, words = fit_classes(spark.createDataFrame([(t,) for t in texts], "text string"), classes=3, lexicon=16)
-    home = {r["word"]: r["class"] for r in words.collect()}
+    home = {r["word"]: r["class"] for r in word_classes(words).collect()}
     left, right = ({k for word, k in home.items() if word[0] == side and word.endswith("xyz")} for side in "lr")
     assert len(left) == len(right) == 1 and left != right
 
@@ -94,3 +94,28 @@ def test_empty_tables(spark):
     fitted = fit_classes(none)
     assert score_texts(none, fitted).count() == 0
     assert math.isfinite(score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), fitted).first().score)
+
+
+def test_scores_match_a_plain_class_model(spark):
+    pick = np.random.default_rng(2)
+    texts = [" ".join(f"w{k}" for k in pick.zipf(1.5, size) % 90) for size in pick.integers(0, 60, 50)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    model, words = fitted = fit_classes(docs, classes=6)
+    rows = word_classes(words).collect()
+    home, count = {r["word"]: r["class"] for r in rows} | {None: 5}, Counter(t for text in texts for t in tokens(text))
+    assert {r["word"]: r["n"] for r in rows} | {None: len(texts)} == count
+    pairs = Counter((home[a], home[b]) for text in texts for a, b in zip([None, *tokens(text)], tokens(text)))
+    into, out = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        into[b] += n
+        out[a] += n
+
+    def probability(before, word):
+        a, b = home[before], home[word]
+        share = (into[b] + 1) / (sum(count.values()) + 6)
+        of_class = 1 if word is None else (count[word] + 1) / (1 + sum(count[w] + 1 for w in home if home[w] == b))
+        return (pairs[a, b] + 5 * share) / (out[a] + 5) * of_class
+
+    expected = [sum(math.log10(probability(a, b)) for a, b in zip([None, *tokens(text)], tokens(text))) for text in texts]
+    found = [r.score for r in score_texts(docs, fitted).collect()]
+    assert sorted(found) == pytest.approx(sorted(expected), abs=1e-8)
