@@ -66,6 +66,21 @@ def unpack(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], size, codec="zstd"), kind) if size else np.zeros(0, kind)
 
 
+def pack_words(words: pa.StringArray) -> bytes:
+    """Words as packed lengths and letters; Spark's own rows take several times the room."""
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1] if len(words) else np.zeros(1, np.int32)
+    letters = np.frombuffer(words.buffers()[2], np.uint8)[ends[0] : ends[-1]] if len(words) else np.zeros(0, np.uint8)
+    return pack(np.concatenate((np.array([len(words)], np.int32).view(np.uint8), np.diff(ends).view(np.uint8), letters)))
+
+
+def unpack_words(packed: pa.BinaryScalar) -> pa.StringArray:
+    """The reverse of :func:`pack_words`."""
+    data = unpack(packed, np.uint8)
+    size = int(data[:4].view(np.int32)[0])
+    ends = np.concatenate(([0], np.cumsum(data[4 : 4 + 4 * size].view(np.int32)))).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), size, [None, pa.py_buffer(ends), pa.py_buffer(data[4 + 4 * size :])])
+
+
 def word_codes(words: pa.StringArray) -> np.ndarray:
     """A 32-bit hash of each word; words are never empty."""
     if not len(words):
@@ -99,7 +114,7 @@ def endings(words: pa.StringArray) -> np.ndarray:
 def text_blocks(docs: DataFrame, text: str, kept: list[str]) -> DataFrame:
     """Lower-cased words of the texts in order, each text closed by an end, a block of texts per row.
 
-    ``words`` are in order of their codes, and ``tokens`` are places among them. ``others``
+    The ``distinct`` ``words`` are in order of their codes, and ``tokens`` are places among them. ``others``
     holds the ``kept`` columns of the block's rows as an Arrow stream.
     """
     at = docs.columns.index(text)
@@ -118,13 +133,13 @@ def text_blocks(docs: DataFrame, text: str, kept: list[str]) -> DataFrame:
                 rows = batch.select(kept).slice(row, len(offsets) - 1)
                 with pa.ipc.new_stream(others, rows.schema) as stream:
                     stream.write_batch(rows)
-                binary = [pack(tokens), pack((bounds + np.arange(len(bounds))).astype(np.int64)), others.getvalue().to_pybytes()]
+                words = pack_words(coded.dictionary.take(pa.array(order)))
+                binary = [words, pack(tokens), pack((bounds + np.arange(len(bounds))).astype(np.int64)), others.getvalue().to_pybytes()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), coded.dictionary.take(pa.array(order))), *(pa.array([x], pa.binary()) for x in binary)],
-                    ["words", "tokens", "bounds", "others"],
+                    [pa.array([size]), *(pa.array([x], pa.binary()) for x in binary)], ["distinct", "words", "tokens", "bounds", "others"]
                 )
 
-    made = docs.mapInArrow(compute, "words array<string>, tokens binary, bounds binary, others binary")
+    made = docs.mapInArrow(compute, "distinct long, words binary, tokens binary, bounds binary, others binary")
     return stored(made.withColumn("block", F.monotonically_increasing_id()))
 
 
@@ -152,33 +167,32 @@ def number_words(blocks: DataFrame, shards: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in read_rows(batches):
-            words, tokens = row["words"].values, unpack(row["tokens"], np.int32)
+            words, tokens = unpack_words(row["words"]), unpack(row["tokens"], np.int32)
             n = np.bincount(tokens, minlength=len(words) + 1)
             shard, bounds = shard_bounds(words, shards)
-            parts = [pack(n[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shard), pa.array(np.full(len(shard), row["block"].as_py())), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words), pa.array(parts, pa.binary())],
-                ["shard", "block", "words", "n"],
-            )
+            parts = [(pack_words(words[a:b]), pack(n[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            sent = [pa.array([part[i] for part in parts], pa.binary()) for i in range(2)]
+            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(np.full(len(shard), row["block"].as_py())), *sent], ["shard", "block", "words", "n"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(read_rows(batches), key=lambda row: row["shard"].as_py()):
             rows = list(rows)
-            coded = pa.concat_arrays([row["words"].values for row in rows]).dictionary_encode()
+            words = [unpack_words(row["words"]) for row in rows]
+            coded = pa.concat_arrays(words).dictionary_encode()
             at, n = coded.indices.to_numpy(), np.concatenate([unpack(row["n"], np.int64) for row in rows])
             total = np.bincount(at, n, len(coded.dictionary)).astype(np.int64)
-            ends = np.cumsum([len(row["words"].values) for row in rows])
+            ends = np.cumsum(list(map(len, words)))
             places = [None, *(pack(part.astype(np.int32)) for part in np.split(at, ends[:-1]))]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([shard] * len(places)), pa.array([-1, *(row["block"].as_py() for row in rows)]), pa.array(places, pa.binary()),
-                    pa.array([coded.dictionary.to_pylist()] + [None] * len(rows), pa.list_(pa.string())), pa.array([pack(total)] + [None] * len(rows), pa.binary()),
+                    pa.array([pack_words(coded.dictionary)] + [None] * len(rows), pa.binary()), pa.array([pack(total)] + [None] * len(rows), pa.binary()),
                 ],
                 ["shard", "block", "places", "words", "n"],
             )
 
-    sent = blocks.select("block", "words", "tokens").mapInArrow(send, "shard long, block long, words array<string>, n binary")
-    return stored(together(sent, "shard", "block").mapInArrow(number, "shard long, block long, places binary, words array<string>, n binary"))
+    sent = blocks.select("block", "words", "tokens").mapInArrow(send, "shard long, block long, words binary, n binary")
+    return stored(together(sent, "shard", "block").mapInArrow(number, "shard long, block long, places binary, words binary, n binary"))
 
 
 def most_frequent(numbered: DataFrame, limit: int) -> pa.StringArray:
@@ -186,7 +200,7 @@ def most_frequent(numbered: DataFrame, limit: int) -> pa.StringArray:
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in read_rows(batches):
-            found = pa.table({"word": row["words"].values, "n": unpack(row["n"], np.int64)})
+            found = pa.table({"word": unpack_words(row["words"]), "n": unpack(row["n"], np.int64)})
             yield from found.take(pc.select_k_unstable(found, limit, [("n", "descending"), ("word", "ascending")])).combine_chunks().to_batches()
 
     if not limit:
@@ -208,7 +222,7 @@ def count_pairs(blocks: DataFrame, frequent: pa.StringArray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * size, dtype=np.int64)
         for row in read_rows(batches):
-            unit = np.append(units(row["words"].values, frequent), END)[unpack(row["tokens"], np.int32)]
+            unit = np.append(units(unpack_words(row["words"]), frequent), END)[unpack(row["tokens"], np.int32)]
             pairs += np.bincount(np.concatenate(([END], unit[:-1])) * size + unit, minlength=size * size)
         rows = pairs.reshape(size, size)
         filled = np.flatnonzero(rows.any(axis=1))
@@ -277,7 +291,7 @@ def first_classes(numbered: DataFrame, frequent: pa.StringArray, home: np.ndarra
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in read_rows(batches):
             if row["block"].as_py() == -1:
-                own = home[units(row["words"].values, frequent)].astype(np.uint8)
+                own = home[units(unpack_words(row["words"]), frequent)].astype(np.uint8)
             yield _classes_row(row, own)
 
     return stored(together(numbered.drop("n"), "shard", "block").mapInArrow(assign, CLASSES))
@@ -433,7 +447,7 @@ def word_classes(lexicon: DataFrame) -> DataFrame:
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in read_rows(batches):
-            columns = [row["words"].values, pa.array(unpack(row["n"], np.int64)), pa.array(unpack(row["classes"], np.uint8).astype(np.int64))]
+            columns = [unpack_words(row["words"]), pa.array(unpack(row["n"], np.int64)), pa.array(unpack(row["classes"], np.uint8).astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["word", "n", "class"])
 
     return lexicon.mapInArrow(list_words, "word string, n long, class long")
@@ -444,7 +458,7 @@ def class_sizes(lexicon: DataFrame, classes: int) -> list:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in read_rows(batches):
-            group = endings(row["words"].values) * classes + unpack(row["classes"], np.uint8)
+            group = endings(unpack_words(row["words"])) * classes + unpack(row["classes"], np.uint8)
             words, n = np.bincount(group), np.bincount(group, unpack(row["n"], np.int64)).astype(np.int64)
             at = np.flatnonzero(words)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (at // classes, at % classes, words[at], n[at])], ["ending", "class", "words", "n"])
@@ -462,7 +476,7 @@ def fit_classes(docs: DataFrame, text: str = "text", classes: int = 64, passes:
     """
     scratch_root(docs.sparkSession)
     blocks = text_blocks(docs.select(text), text, [])
-    uses = blocks.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+    uses = blocks.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
     shards = -(-uses // SHARD_USES) or 1
     numbered = number_words(blocks, shards)
     frequent = most_frequent(numbered, min(lexicon, WORDS))
@@ -498,16 +512,17 @@ def look_up(blocks: DataFrame, model: ClassModel, learned: DataFrame) -> DataFra
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in read_rows(batches):
-            words = row["words"].values
+            words = unpack_words(row["words"])
             shard, bounds = shard_bounds(words, model.shards)
             block = pa.array(np.full(len(shard), row["block"].as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(shard), block, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words)], ["shard", "block", "words"])
+            parts = [pack_words(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(shard), block, pa.array(parts, pa.binary())], ["shard", "block", "words"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(read_rows(batches), key=lambda row: row["shard"].as_py()):
             known, n, own = pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0, np.uint8)
             for row in rows:
-                words = row["words"].values
+                words = unpack_words(row["words"])
                 if row["block"].as_py() == -1:
                     known, n, own = words, unpack(row["n"], np.int64), unpack(row["classes"], np.uint8)
                     continue
@@ -517,7 +532,7 @@ def look_up(blocks: DataFrame, model: ClassModel, learned: DataFrame) -> DataFra
                 found = [pa.array([pack(x)], pa.binary()) for x in (np.append(n, 0)[place], kind)]
                 yield pa.RecordBatch.from_arrays([pa.array([row["block"].as_py()]), pa.array([shard]), *found], ["block", "shard", "n", "classes"])
 
-    asked = blocks.select("block", "words").mapInArrow(ask, "shard long, block long, words array<string>")
+    asked = blocks.select("block", "words").mapInArrow(ask, "shard long, block long, words binary")
     known = learned.withColumn("block", F.lit(-1).cast("long"))
     return together(asked, "shard", "block", known).mapInArrow(answer, "block long, shard long, n binary, classes binary")
 
