@@ -15,11 +15,14 @@ and ``departments``.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions.fingerprint import DELIMITED, FRAMED, with_fingerprint
 from snapdiff.operators.approx import approx_distinct, hot_keys, update_share
+from snapdiff.operators.daily import totals_by_day
 from snapdiff.operators.diff import FLAG_COL, INSERT, LOAD_TS_COL, NO_CHANGE, UPDATE, diff
 from snapdiff.operators.history import dimension_from_snapshots, scd2_versions
 from snapdiff.operators.inspect import (
@@ -33,6 +36,7 @@ from snapdiff.operators.joined import join_changes
 from snapdiff.operators.latest import keep_latest_rows, latest_per_key
 from snapdiff.operators.load import load_batches
 from snapdiff.operators.merge import apply_changes
+from snapdiff.operators.profile import column_profile
 from snapdiff.operators.replay import diff_against_replay, replay_labels
 from snapdiff.operators.report import ordered, row_counts
 from snapdiff.sources.audit_table import append_audit_run, read_audit_run, write_snapshot
@@ -199,6 +203,27 @@ def staff_change_summary_by_department(spark: SparkSession, folder: str) -> Data
     )
 
 
+def headcount_by_day(spark: SparkSession, folder: str, first: date = date(2026, 9, 1), last: date = date(2026, 10, 31)) -> DataFrame:
+    """Employees and payroll per day, normalised department and status, dated by
+    when changes took effect."""
+    columns = [EMP_KEY, EVENT_TIME_COL, BATCH_COL, "salary", "status", _dept_key().alias("dept_key")]
+    exported = read_table(spark, folder, "staff_prev").withColumn(BATCH_COL, F.lit(0).cast("long"))
+    states = exported.select(*columns).unionByName(feed_records(spark, folder).select(*columns))
+    ties = [BATCH_COL, "salary", "dept_key", "status"]
+    totals = totals_by_day(states, EMP_KEY, EVENT_TIME_COL, ties, ["dept_key", "status"], "salary", first, last)
+    return totals.withColumnsRenamed({"keys": "headcount", "total": "payroll"})
+
+
+def delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, distinct, new and gone values of every column of both exports, to
+    look at before loading them."""
+    profiles = [
+        column_profile(*(read_table(spark, folder, f"{name}_{side}") for side in ("prev", "curr"))).select(F.lit(name).alias("export_name"), "*")
+        for name in ("staff", "roster")
+    ]
+    return profiles[0].unionByName(profiles[1])
+
+
 def roster_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per department: assignments inserted, updated, unchanged and removed."""
     prev = read_table(spark, folder, "roster_prev")

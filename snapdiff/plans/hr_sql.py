@@ -266,3 +266,36 @@ SELECT c_custkey, c_name, c_nationkey, c_mktsegment,
               || '|' || coalesce(c_mktsegment, '__NULL__')) AS row_hash
 FROM customer
 """
+
+HEADCOUNT_BY_DAY_SQL = """
+WITH states AS (
+  SELECT emp_id, updated_at, 0 AS batch_no, salary, dept, status FROM staff_prev
+  UNION ALL SELECT emp_id, updated_at, batch_no, salary, dept, status FROM staff_batches
+),
+keyed AS (SELECT *, lower(regexp_replace(dept, '^\\s+|\\s+$', '', 'g')) AS dept_key FROM states WHERE emp_id IS NOT NULL),
+days AS (SELECT unnest(range(DATE '2026-09-01', DATE '2026-11-01', INTERVAL 1 DAY))::DATE AS day),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day, emp_id ORDER BY updated_at DESC, batch_no DESC, salary DESC NULLS LAST,
+                               dept_key DESC NULLS LAST, status DESC NULLS LAST) AS place
+  FROM keyed JOIN days ON epoch_us(updated_at) < epoch_us((day + 1)::TIMESTAMP)
+)
+SELECT day, dept_key, status, count(*) AS headcount, sum(salary)::BIGINT AS payroll
+FROM ranked WHERE place = 1 GROUP BY ALL
+"""
+
+
+def _profile(export, column):
+    prev, curr = (f"(SELECT DISTINCT {column} AS v FROM {export}_{side} WHERE {column} IS NOT NULL)" for side in ("prev", "curr"))
+    return f"""
+SELECT '{export}' AS export_name, '{column}' AS column_name,
+       (SELECT count(*) FROM {export}_prev WHERE {column} IS NULL) AS nulls_prev,
+       (SELECT count(*) FROM {export}_curr WHERE {column} IS NULL) AS nulls_curr,
+       (SELECT count(*) FROM {prev}) AS distinct_prev, (SELECT count(*) FROM {curr}) AS distinct_curr,
+       (SELECT count(*) FROM ({curr} EXCEPT {prev})) AS new_values,
+       (SELECT count(*) FROM ({prev} EXCEPT {curr})) AS gone_values
+"""
+
+
+DELIVERY_PROFILE_SQL = " UNION ALL ".join(
+    [_profile("staff", c) for c in STAFF_COLUMNS] + [_profile("roster", c) for c in ("dept_id", "emp_id", *ROSTER_PAYLOAD)]
+)

@@ -22,6 +22,8 @@ JOBS = [
     (hr.staff_key_audit, hr_sql.STAFF_KEY_AUDIT_SQL),
     (hr.staff_change_summary_by_department, hr_sql.STAFF_CHANGE_SUMMARY_BY_DEPARTMENT_SQL),
     (hr.roster_change_summary, hr_sql.ROSTER_CHANGE_SUMMARY_SQL),
+    (hr.headcount_by_day, hr_sql.HEADCOUNT_BY_DAY_SQL),
+    (hr.delivery_profile, hr_sql.DELIVERY_PROFILE_SQL),
     (hr.staff_changed_keys, hr_sql.STAFF_CHANGED_KEYS_SQL),
     (hr.staff_dimension, hr_sql.STAFF_DIMENSION_SQL),
     (hr.assignment_list_changes, hr_sql.ASSIGNMENT_LIST_CHANGES_SQL),
