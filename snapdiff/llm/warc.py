@@ -114,7 +114,14 @@ def unpacked(body: bytes) -> bytes | None:
         try:
             parts.append(member.decompress(body))
         except zlib.error:
-            return b"".join(parts) if parts else None
+            if parts:
+                return b"".join(parts)
+            bare = zlib.decompressobj(-zlib.MAX_WBITS)  # some servers send deflate without its header
+            try:
+                text = bare.decompress(body)
+            except zlib.error:
+                return None
+            return text if bare.eof else None
         body = member.unused_data
     return b"".join(parts)
 
@@ -129,7 +136,7 @@ def decoded(body: bytes, headers: dict[str, str]) -> str | None:
         while found := re.match(rb"([0-9a-fA-F]+)[^\n]*\n", rest):
             size = int(found[1], 16)
             body, rest = body + rest[found.end() : found.end() + size], rest[found.end() + size + 2 :]
-    if headers.get("content-encoding", "identity").lower() in ("gzip", "deflate"):
+    if headers.get("content-encoding", "identity").lower() in ("gzip", "x-gzip", "deflate"):
         body = unpacked(body)
         if body is None:
             return None

@@ -3,8 +3,9 @@
 import base64
 import gzip
 import hashlib
+import zlib
 
-from snapdiff.llm.warc import as_record, derive_records, plain_text
+from snapdiff.llm.warc import as_record, decoded, derive_records, plain_text
 
 PAGE = (
     '<!DOCTYPE html><html><head><title>A &amp; B</title><style>p{}</style><script>var t="</p>";</script></head>'
@@ -78,3 +79,11 @@ def test_all_members_of_a_packed_body_are_read(spark):
     body = gzip.compress(b"<p>one") + gzip.compress(b"<p>two") + gzip.compress(b"<p>three")
     rows = [(1, message(body, b"Content-Encoding: gzip")), (2, message(body + bytes(8), b"Content-Encoding: gzip"))]
     assert [r.block for r in derived(spark, rows).where("warc_type = 'conversion'").collect()] == ["one\ntwo\nthree"] * 2
+
+
+def test_bodies_of_every_usual_compression_are_read():
+    page = b"<p>" + b"seen text " * 50
+    bare = zlib.compressobj(wbits=-15)
+    for name, body in (("x-gzip", gzip.compress(page)), ("deflate", zlib.compress(page)), ("deflate", bare.compress(page) + bare.flush())):
+        assert decoded(body, {"content-encoding": name}) == page.decode()
+    assert decoded(b"\xff not packed", {"content-encoding": "deflate"}) is None
