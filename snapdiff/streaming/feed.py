@@ -22,7 +22,7 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -226,34 +226,58 @@ def upsert_latest(
 WINDOW_START = "window_start"
 ROW_COUNT = "row_count"
 BATCH_ID = "batch_id"
+_MICRO_BATCH = "micro_batch"
 
 
 def count_changes_by_day(
-    weighted: DataFrame, weight_col: str, ts_col: str, root: str, checkpoint: str, *, delay_hours: int = 72, available_now: bool = True
+    weighted: DataFrame,
+    weight_col: str,
+    ts_col: str,
+    root: str,
+    checkpoint: str,
+    *,
+    batch_col: str | None = None,
+    delay_hours: int = 72,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Count a stream's labelled rows per UTC day of ``ts_col`` and flag, and its late rows.
 
     A row is late when its time is more than ``delay_hours`` before the greatest time of all
-    earlier micro-batches, to the microsecond. Rows without a time are not counted. Each
-    micro-batch adds a few sums to the table at ``root`` and then its greatest time to the
-    table's log; a replayed micro-batch does so again, and readers take one of its attempts.
+    earlier batches, to the microsecond. Rows without a time are not counted. A batch is a
+    micro-batch, or all rows of one number in ``batch_col``; then a micro-batch may hold many
+    batches, as long as they arrive in order. Each micro-batch adds a few sums to the table at
+    ``root`` and then its batches' greatest times to the table's log; a replayed micro-batch
+    does so again, and readers take one of its attempts.
     Read the results with :func:`read_daily_counts` and :func:`read_late_rows`.
     """
     base = root.rstrip("/")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session, attempt = batch.sparkSession, uuid.uuid4().hex
-        greatest = None
-        if batch_id > 0:
-            greatest = session.read.parquet(f"{base}/log").where(F.col(BATCH_ID) < batch_id).agg(F.unix_micros(F.max("greatest"))).first()[0]
-        late = F.lit(False) if greatest is None else F.unix_micros(qcol(ts_col)) < greatest - delay_hours * 3_600_000_000
-        sums = batch.where(qcol(ts_col).isNotNull()).groupBy(F.window(qcol(ts_col), "1 day")["start"].alias(WINDOW_START), FLAG_COL, late.alias("late")).agg(
-            F.sum(weight_col).cast("long").alias(ROW_COUNT), F.max(qcol(ts_col)).alias("greatest")
-        )
-        sums.withColumns({BATCH_ID: F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}).write.mode("append").parquet(f"{base}/sums")
-        written = session.read.parquet(f"{base}/sums").where(F.col("attempt") == attempt)
-        done = written.agg(F.lit(batch_id).cast("long").alias(BATCH_ID), F.lit(attempt).alias("attempt"), F.max("greatest").alias("greatest"))
-        done.coalesce(1).write.mode("append").parquet(f"{base}/log")
+    def write_batch(micro_batch: DataFrame, micro_batch_id: int) -> None:
+        session, attempt = micro_batch.sparkSession, uuid.uuid4().hex
+        own = {_MICRO_BATCH: F.lit(micro_batch_id).cast("long"), "attempt": F.lit(attempt)}
+        number = F.lit(micro_batch_id) if batch_col is None else qcol(batch_col)
+        rows = micro_batch.select(number.cast("long").alias("number"), qcol(ts_col).alias("time"), FLAG_COL, F.col(weight_col).alias("weight"))
+        rows = rows.persist()  # labelled once, read for the greatest times and for the sums
+        try:
+            times = rows.groupBy("number").agg(F.max("time").alias("greatest"))
+            known = times
+            if micro_batch_id > 0:
+                known = times.unionByName(session.read.parquet(f"{base}/log").where(F.col(_MICRO_BATCH) < micro_batch_id).select(*times.columns))
+            earlier = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)  # over one row per batch
+            limits = known.groupBy("number").agg(F.max("greatest").alias("greatest")).select(
+                F.col("number").alias("of"),
+                (F.col("number") if batch_col is None else F.count("*").over(earlier)).alias(BATCH_ID),
+                (F.unix_micros(F.max("greatest").over(earlier)) - delay_hours * 3_600_000_000).alias("limit"),
+            )
+            late = F.coalesce(F.unix_micros("time") < F.col("limit"), F.lit(False))
+            dated = rows.where(F.col("time").isNotNull()).join(F.broadcast(limits), F.col("number").eqNullSafe(F.col("of")))
+            sums = dated.groupBy(BATCH_ID, F.window("time", "1 day")["start"].alias(WINDOW_START), FLAG_COL, late.alias("late")).agg(
+                F.sum("weight").cast("long").alias(ROW_COUNT)
+            )
+            sums.withColumns(own).write.mode("append").parquet(f"{base}/sums")
+            times.withColumns(own).coalesce(1).write.mode("append").parquet(f"{base}/log")
+        finally:
+            rows.unpersist()
 
     writer = weighted.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -264,8 +288,8 @@ def count_changes_by_day(
 def _daily_sums(spark: SparkSession, root: str) -> DataFrame:
     """The sums of one finished attempt of each micro-batch."""
     base = root.rstrip("/")
-    attempts = spark.read.parquet(f"{base}/log").groupBy(BATCH_ID).agg(F.max("attempt").alias("attempt"))
-    return spark.read.parquet(f"{base}/sums").join(attempts, [BATCH_ID, "attempt"], "left_semi")
+    attempts = spark.read.parquet(f"{base}/log").groupBy(_MICRO_BATCH).agg(F.max("attempt").alias("attempt"))
+    return spark.read.parquet(f"{base}/sums").join(attempts, [_MICRO_BATCH, "attempt"], "left_semi")
 
 
 def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -274,5 +298,5 @@ def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
-    """How many rows of each micro-batch were late (``batch_id``, ``dropped_rows``)."""
+    """How many rows of each batch, counted from 0, were late (``batch_id``, ``dropped_rows``)."""
     return _daily_sums(spark, root).groupBy(BATCH_ID).agg(F.sum(F.when(F.col("late"), F.col(ROW_COUNT)).otherwise(0)).alias("dropped_rows"))

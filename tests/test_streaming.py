@@ -162,6 +162,30 @@ def test_daily_counts_drop_late_rows(spark, prev, workdir):
     assert sorted(r.dropped_rows for r in read_late_rows(spark, root).collect()) == [0, 0, 1, 2]
 
 
+def test_daily_counts_tell_batches_apart_within_a_micro_batch(spark, prev, workdir):
+    src = os.path.join(workdir, "feed")
+    feed = {
+        1: [(1, ts(10), 1, "a", ts(10, 12)), (1, ts(10), 5, "e", ts(1))],
+        3: [(3, ts(11), 6, "f", ts(7, 13)), (3, ts(11), 7, "g", ts(7, 11)), (3, ts(11), 8, "h", None)],
+        4: [(4, ts(12), 8, "h", None)],
+        7: [(7, ts(12), 9, "i", ts(20)), (7, ts(12), 9, "i", ts(7, 11))],
+    }
+    stage(spark, src, feed)
+    root, ck = os.path.join(workdir, "counts"), os.path.join(workdir, "ck")
+
+    def run():
+        together = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 3).option("recursiveFileLookup", "true").parquet(src)
+        weighted, w = labelled_weights(together, prev, "emp_id", carry=["batch_no"], drop=["ingested_at"])
+        query = count_changes_by_day(weighted, w, "updated_at", root, ck, batch_col="batch_no")
+        query.awaitTermination()
+        counts = {(r.window_start.day, r.cdc_flag): r.row_count for r in read_daily_counts(spark, root).collect()}
+        return len(query.recentProgress), counts, {r.batch_id: r.dropped_rows for r in read_late_rows(spark, root).collect()}
+
+    assert run() == (2, {(10, "U"): 1, (1, "I"): 1, (7, "I"): 1, (20, "I"): 1}, {0: 0, 1: 1, 3: 1})
+    stage(spark, src, {8: [(8, ts(13), 9, "i", ts(17)), (8, ts(13), 9, "i", ts(16, 23))]})
+    assert run()[1:] == ({(10, "U"): 1, (1, "I"): 1, (7, "I"): 1, (20, "I"): 1, (17, "I"): 1}, {0: 0, 1: 1, 3: 1, 4: 1})
+
+
 def test_first_copies_can_forget_old_records(spark, workdir):
     src = os.path.join(workdir, "feed")
     stage(spark, src, {
