@@ -3,7 +3,8 @@
 Batches are loaded in order, but nothing loops over them. A key's image in a batch replaces
 the master's unless it is older, so the master before any batch holds the image that is
 greatest by time and batch number among all earlier ones: a running maximum over at most one
-narrow row per key and batch. Whole rows are only joined back for what is written.
+narrow row per key and batch. These rows are stored once for all results. Whole rows are only
+joined back for what is written, which moves each of them once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.fingerprint import column_values, digest_bin
 from snapdiff.functions.names import fresh_names, qcol
-from snapdiff.operators.diff import FLAG_COL, INSERT, UPDATE
+from snapdiff.operators.diff import FLAG_COL, INSERT, UPDATE, stored
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,9 @@ def load_batches(master: DataFrame, feed: DataFrame, key: str, ts_col: str, batc
 
     def images(df: DataFrame) -> DataFrame:
         """One row per key and batch; sums over distinct rows stand for their set."""
-        distinct = df.select(*image, digest_bin(column_values(df, columns)).alias(digest)).distinct()
-        per_time = distinct.groupBy(*image).agg(
-            F.count("*").alias(rows), F.bit_xor(F.xxhash64(digest)).alias(mark), F.bit_xor(F.xxhash64(F.lit(1), digest)).alias(mark2)
-        )
+        digests = df.select(*image, digest_bin(column_values(df, columns)).alias(digest))
+        distinct = digests.select(*image, F.xxhash64(digest).alias(mark), F.xxhash64(F.lit(1), digest).alias(mark2)).distinct()
+        per_time = distinct.groupBy(*image).agg(F.count("*").alias(rows), F.bit_xor(mark).alias(mark), F.bit_xor(mark2).alias(mark2))
         last = per_time.groupBy(qcol(key), F.col(batch)).agg(F.max(F.struct(time, rows, mark, mark2)).alias(before))
         return last.select(qcol(key), batch, *[F.col(before)[n].alias(n) for n in (time, rows, mark, mark2)])
 
@@ -74,16 +74,18 @@ def load_batches(master: DataFrame, feed: DataFrame, key: str, ts_col: str, batc
     older = then(time).isNotNull() & (F.col(time).isNull() | (F.col(time) < then(time)))
     same = (F.col(rows) == then(rows)) & (F.col(mark) == then(mark)) & (F.col(mark2) == then(mark2))
     kind = F.when(F.col(before).isNull(), INSERT).when(older, "late").when(same, "unchanged").otherwise(UPDATE)
-    labelled = stated.where(~F.col(flag)).select(*image, rows, kind.alias(FLAG_COL))
+    stated = stored(stated.select(*image, rows, F.when(~F.col(flag), kind).alias(FLAG_COL)))
+    labelled = stated.where(F.col(FLAG_COL).isNotNull())
 
     def whole(df: DataFrame, chosen: DataFrame, *extra: str) -> DataFrame:
-        """The distinct rows of the chosen images."""
-        on = chosen.select(qcol(key).alias(names[5]), F.col(batch).alias(names[6]), F.col(time).alias(names[7]), *extra)
-        match = (qcol(key) == F.col(names[5])) & F.col(batch).eqNullSafe(F.col(names[6])) & F.col(time).eqNullSafe(F.col(names[7]))
-        return df.distinct().join(on, match).select(*cols, F.col(batch).alias(batch_col), *extra)
+        """The distinct rows of the chosen images. They are matched by a struct, in which NULLs
+        are equal, and stay where the join put them while copies are dropped."""
+        place, found = F.struct(*image), chosen.select(F.struct(*image).alias(names[6]), *extra)
+        rows_of = df.withColumn(names[5], place).join(found, F.col(names[5]) == F.col(names[6]))
+        return rows_of.groupBy(names[6], *cols, *extra).agg(F.first(batch).alias(batch_col)).select(*cols, batch_col, *extra)
 
     # An unchanged image stays under the batch that brought it.
-    kept = seeded.drop(flag).select(*image).unionByName(labelled.where(F.col(FLAG_COL).isin(INSERT, UPDATE)).select(*image))
+    kept = stated.where(F.col(FLAG_COL).isNull() | F.col(FLAG_COL).isin(INSERT, UPDATE))
     final = kept.groupBy(qcol(key)).agg(F.max(F.struct(time, batch)).alias(before)).select(qcol(key), then(batch).alias(batch), then(time).alias(time))
 
     per_batch = feed.groupBy(qcol(batch_col).alias(batch)).agg(F.count("*").alias("rows_read"), F.count_if(qcol(key).isNull()).alias("null_keys"))

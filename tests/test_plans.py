@@ -2,7 +2,10 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from snapdiff import diff
+from snapdiff.operators.load import load_batches
 from frames import data_dir
 
 
@@ -82,3 +85,13 @@ def test_broadcast_falls_back_when_too_large(spark, staff, no_auto_broadcast):
     df = diff(*staff, "emp_id", broadcast_prev=True, max_broadcast_bytes=10).audit
     p = plan(df)
     assert "SortMergeJoin" in p
+
+
+def dealt_by_whole_rows(df):
+    return [line for line in final_plan(df).splitlines() if "Exchange hashpartitioning(" in line and "first_name" in line]
+
+
+def test_loading_batches_does_not_move_whole_rows_again_to_drop_copies(spark, staff, no_auto_broadcast):
+    prev, curr = staff
+    loaded = load_batches(prev, curr.withColumn("batch_no", F.lit(1)), "emp_id", "updated_at", "batch_no", prev.columns)
+    assert not dealt_by_whole_rows(loaded.master) and not dealt_by_whole_rows(loaded.audit)
