@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.functions.names import fresh_names, qcol
-from snapdiff.operators.latest import keep_latest_rows, ordering, tie_breaker
+from snapdiff.operators.latest import ordering, tie_breaker
 
 # Width of the time buckets that split one key's history across tasks.
 DEFAULT_BUCKET_SECONDS = 86_400
@@ -65,16 +65,26 @@ def dimension_from_snapshots(prev: DataFrame, curr: DataFrame, key: str, ts_col:
     ``end_reason`` ``changed``, or ``left`` if the key is gone. So the open rows are exactly
     the reduced current snapshot. Columns are those of ``curr``, then these three.
     """
-    was, now, own = fresh_names(["_was", "_now", "_own"], curr.columns)
-    reduced = lambda df: keep_latest_rows(df.where(qcol(key).isNotNull()).select(*[qcol(c) for c in curr.columns]), key, ts_col)
-    latest = reduced(curr)
-    both = reduced(prev).withColumns({was: F.lit(1), now: F.lit(0)}).unionByName(latest.withColumns({was: F.lit(0), now: F.lit(1)}))
-    versions = both.groupBy(*[qcol(c) for c in curr.columns]).agg(F.max(was).alias(was), F.max(now).alias(now))
-    present = curr.select(qcol(key).alias(own)).where(F.col(own).isNotNull()).distinct()
-    closed = F.col(now) == 0
-    return versions.join(present, qcol(key) == F.col(own), "left").select(
+    was, now, place, last, own = fresh_names(["_was", "_now", "_place", "_last", "_own"], curr.columns)
+    rows = lambda df, old: df.where(qcol(key).isNotNull()).select(*[qcol(c) for c in curr.columns], F.lit(old).alias(was), F.lit(not old).alias(now))
+    both = rows(prev, True).unionByName(rows(curr, False))
+    at = lambda time: F.struct(qcol(key).alias("key"), time.alias("time"))  # NULL times are equal within a struct
+    # Each key's last time in either snapshot, found from keys and times alone.
+    lasts = both.groupBy(qcol(key)).agg(
+        *[F.struct(F.max(F.when(F.col(c), qcol(ts_col))).alias("time"), F.bool_or(c).alias("held")).alias(c) for c in (was, now)]
+    )
+    lasts = lasts.select(
+        F.explode(F.array_distinct(F.array(at(F.col(was)["time"]), at(F.col(now)["time"])))).alias(last), F.col(now)["held"].alias(own), was, now
+    ).select(last, own, *[F.col(last)["time"].eqNullSafe(F.col(c)["time"]).alias(f"{last}{c}") for c in (was, now)])
+    # Rows move once, to their key and time, and are grouped where the join put them.
+    newest = both.withColumn(place, at(qcol(ts_col))).join(lasts, F.col(place) == F.col(last)).where(
+        (F.col(was) & F.col(last + was)) | (F.col(now) & F.col(last + now))
+    )
+    versions = newest.groupBy(last, *[qcol(c) for c in curr.columns]).agg(*[F.bool_or(c).alias(c) for c in (was, now, own)])
+    closed = ~F.col(now)
+    return versions.select(
         *[qcol(c) for c in curr.columns],
-        F.when(F.col(was) == 1, F.lit(prev_date)).otherwise(F.lit(curr_date)).cast("date").alias("valid_from"),
+        F.when(F.col(was), F.lit(prev_date)).otherwise(F.lit(curr_date)).cast("date").alias("valid_from"),
         F.when(closed, F.lit(curr_date)).cast("date").alias("valid_to"),
-        F.when(closed & F.col(own).isNull(), F.lit("left")).when(closed, F.lit("changed")).alias("end_reason"),
+        F.when(closed & ~F.col(own), F.lit("left")).when(closed, F.lit("changed")).alias("end_reason"),
     )

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdiff import diff
+from snapdiff.operators.history import dimension_from_snapshots
 from snapdiff.operators.load import load_batches
 from frames import data_dir
 
@@ -95,3 +96,7 @@ def test_loading_batches_does_not_move_whole_rows_again_to_drop_copies(spark, st
     prev, curr = staff
     loaded = load_batches(prev, curr.withColumn("batch_no", F.lit(1)), "emp_id", "updated_at", "batch_no", prev.columns)
     assert not dealt_by_whole_rows(loaded.master) and not dealt_by_whole_rows(loaded.audit)
+
+
+def test_dimension_does_not_move_whole_rows_again_to_drop_copies(spark, staff, no_auto_broadcast):
+    assert not dealt_by_whole_rows(dimension_from_snapshots(*staff, "emp_id", "updated_at", "2026-09-01", "2026-10-31"))
