@@ -17,9 +17,22 @@ from snapdiff.llm.quality import fit_quality, score_quality
 from snapdiff.llm.simhash import drop_near_duplicates
 from snapdiff.sources.snapshots import new_work_dir
 
+#: Most bytes of texts that a Python worker gets at a time.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, for the rest of the session.
+
+    Spark's own bound is 64 MB. An executor holds a batch several times for each of its
+    tasks: in the buffer it grows in, on its way and in the worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that labelled documents like them speak for; one fold of labels is left for evaluation."""
+    bound_batches(spark)
     model = fit_quality(docs, table(spark, folder, "labels").where(~in_fold("doc_id", 4)))
     score = fresh_name("_quality", docs.columns)
     return score_quality(docs, model, score=score).where(F.col(score) >= QUALITY_THRESHOLD).select(*map(qcol, docs.columns))
@@ -27,6 +40,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near-duplicates."""
+    bound_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
@@ -49,6 +63,7 @@ def two_bytes(ids) -> bytes:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sequences of up to 1024 tokens, as pieces of documents with their ids in two bytes each."""
+    bound_batches(spark)
     return pack_documents(docs, vocabulary_path(), capacity=1024, end=2, content=two_bytes, content_field=T.StructField("ids_uint16", T.BinaryType()))
 
 

@@ -1,6 +1,7 @@
 """The corpus pipeline's stages: columns with the names of helpers stay, and the mixture is written in its order."""
 
 import corpus_pipeline
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,3 +30,15 @@ def test_the_mixture_is_in_order(spark, folder):
     assert written == [(r.doc_id, r.source) for r in mix_sources(docs).orderBy("mix_block", "mix_rank").collect()]
     share = lambda rows: sum(s == "b" for _, s in rows) / len(rows)
     assert share(written[: len(written) // 4]) == pytest.approx(share(written), rel=0.3)
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    docs = spark.range(3000, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+    corpus_pipeline.pack(spark, docs.limit(1), "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    found = [r.bytes for r in docs.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(found) > 3000 * 10_000 and max(found) < 2 * corpus_pipeline.BATCH_BYTES
