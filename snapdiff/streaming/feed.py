@@ -279,7 +279,9 @@ def count_changes_by_day(
         finally:
             rows.unpersist()
 
-    writer = weighted.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    # foreachBatch computes every column it is given, so others are left out before.
+    needed = dict.fromkeys([ts_col, FLAG_COL, weight_col, batch_col or ts_col])
+    writer = weighted.select(*map(qcol, needed)).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

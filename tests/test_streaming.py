@@ -186,6 +186,16 @@ def test_daily_counts_tell_batches_apart_within_a_micro_batch(spark, prev, workd
     assert run()[1:] == ({(10, "U"): 1, (1, "I"): 1, (7, "I"): 1, (20, "I"): 1, (17, "I"): 1}, {0: 0, 1: 1, 3: 1, 4: 1})
 
 
+def test_daily_counts_compute_no_column_they_do_not_count(spark, prev, workdir):
+    src = os.path.join(workdir, "feed")
+    stage(spark, src, {1: [(1, ts(10), 1, "a", ts(10, 12))]})
+    root, ck = os.path.join(workdir, "counts"), os.path.join(workdir, "ck")
+    weighted, w = labelled_weights(stream(spark, src), prev, "emp_id", carry=["batch_no"], drop=["ingested_at"])
+    weighted = weighted.withColumn("name", F.raise_error(F.concat(F.lit("computed "), "name")))
+    count_changes_by_day(weighted, w, "updated_at", root, ck).awaitTermination()
+    assert [r.row_count for r in read_daily_counts(spark, root).collect()] == [1]
+
+
 def test_first_copies_can_forget_old_records(spark, workdir):
     src = os.path.join(workdir, "feed")
     stage(spark, src, {
