@@ -147,7 +147,9 @@ def column_change_counts(prev: DataFrame, curr: DataFrame, key_cols) -> DataFram
 
     No pair is formed. A key's m previous and n current rows make m x n pairs, and a value
     that i and j of them hold makes i x j of these equal; what is left differs. Rows of one
-    key, column and value are added up in each task before they are shuffled.
+    key, column and value are added up in each task before they are shuffled. A task holds
+    a sum for every value of its rows, so the rows are first dealt out in parts of bounded
+    size, those of one key together where they fit.
     """
     keys = validate_inputs(prev, curr, key_cols)
     payload = payload_columns(curr, keys)
@@ -155,16 +157,19 @@ def column_change_counts(prev: DataFrame, curr: DataFrame, key_cols) -> DataFram
     pks = fresh_names([f"_pk{i}" for i in range(len(keys))], list(prev.columns) + list(curr.columns))
     has_key = reduce(lambda a, b: a & b, [F.col(p).isNotNull() for p in pks])
     fixed = (T.NumericType, T.BooleanType, T.DatetimeType)
-    token = lambda c, dt: framed(c, dt) if isinstance(dt, fixed) else F.md5(framed(c, dt))
+    token = lambda c, dt: framed(c, dt).cast("binary") if isinstance(dt, fixed) else F.unhex(F.md5(framed(c, dt)))
 
     def counted(df, key, values, before, after):
-        tokens = F.array(*[token(c, dt) for c, dt in values]) if values else F.array().cast("array<string>")
+        tokens = F.array(*[token(c, dt) for c, dt in values]) if values else F.array().cast("array<binary>")
         return df.select(*[key(prev, curr, k).alias(p) for k, p in zip(keys, pks)], tokens.alias("tokens"), F.lit(before).alias("before"), F.lit(after).alias("after")).where(has_key)
 
     both = counted(prev, match_key, pvals, 1, 0).unionByName(counted(curr, current_key, cvals, 0, 1))
     pairs = F.coalesce(F.sum(F.col("before") * F.col("after")), F.lit(0))
     sums = [F.sum("before").alias("before"), F.sum("after").alias("after")]
-    equal = both.select(*pks, "before", "after", F.posexplode("tokens").alias("place", "token")).groupBy(*pks, "place", "token").agg(*sums).groupBy("place").agg(pairs.alias("equal"))
+    # Keys are grouped as a struct, which leaves the sums a shuffle of their own: the parts
+    # before it may then split a key that has too many rows for one.
+    dealt = both.hint("rebalance", *pks).select(F.struct(*pks).alias("key"), "before", "after", F.posexplode("tokens").alias("place", "token"))
+    equal = dealt.groupBy("key", "place", "token").agg(*sums).groupBy("place").agg(pairs.alias("equal"))
     total = both.groupBy(*pks).agg(*sums).agg(pairs.alias("total"))
     names = prev.sparkSession.createDataFrame(list(enumerate(payload)), "place int, column_name string")
     # One row of sums for each column, and one for all.
