@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from snapdiff.functions.fingerprint import digest_bin, digest_hex
 from snapdiff.functions.names import fresh_name, qcol
 from snapdiff.operators.diff import FLAG_COL, diff
-from snapdiff.operators.latest import latest_per_key, tie_breaker
+from snapdiff.operators.latest import tie_breaker
 
 
 def label_feed(
@@ -200,8 +200,8 @@ def upsert_latest(
     choice is repeatable. The table lives in the state store, so a micro-batch touches
     only the keys it holds, and a restart goes on from the last finished one.
 
-    The seed's newest row per key is written to ``seed_path`` and enters with the first
-    micro-batch. Until one has finished, every start writes the seed again, as the last
+    The seed's rows are written to ``seed_path`` as they are and enter with the first
+    micro-batch, which keeps the newest per key as it does for the feed. Until one has finished, every start writes the seed again, as the last
     attempt may have been cut short; rows that come twice change nothing.
     """
     spark = feed.sparkSession
@@ -214,7 +214,7 @@ def upsert_latest(
         )
         return rows.select(F.struct(*[qcol(c) for c in columns]).alias("row"), order.alias("order"))
 
-    seeded = ordered(latest_per_key(seed, key, [ts_col]), 0, F.lit(None), F.lit(None))
+    seeded = ordered(seed, 0, F.lit(None), F.lit(None))
     if not _has_finished_a_batch(spark, checkpoint):
         seeded.write.mode("append").parquet(seed_path)
     rows = ordered(feed, 1, qcol(batch_col), qcol(ingest_col)).unionByName(spark.readStream.schema(seeded.schema).parquet(seed_path))

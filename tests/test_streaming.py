@@ -117,6 +117,16 @@ def test_a_seed_cut_short_is_written_again(spark, prev, workdir):
     assert {r.emp_id: r.name for r in read_state(spark, ck).collect()} == {1: "ann2", 2: "bob", 3: "cy"}
 
 
+def test_a_seed_is_written_without_a_shuffle(spark, prev, workdir):
+    src, root, ck = (os.path.join(workdir, name) for name in ("feed", "seed", "ck"))
+    stage(spark, src, {1: [(1, ts(2), 1, "ann2", ts(2))]})
+    newer = spark.createDataFrame([(2, "bo", ts(2)), (None, "n", ts(3)), (3, "cy-old", None)], prev.schema)
+    upsert_latest(stream(spark, src), prev.unionByName(newer), "emp_id", "updated_at", "batch_no", "ingested_at", RECORD, root, ck).awaitTermination()
+    # Every row with a key is there, as nothing was grouped before: the state picks the newest.
+    assert sorted(r.name for r in spark.read.parquet(root).select("row.name").collect()) == ["ann", "bo", "bob", "bob", "cy", "cy-old"]
+    assert {r.emp_id: r.name for r in read_state(spark, ck).collect()} == {1: "ann2", 2: "bo", 3: "cy"}
+
+
 def test_first_copies_are_kept_over_restarts_with_their_values(spark, workdir):
     src, ck, out = (os.path.join(workdir, name) for name in ("feed", "ck", "out"))
     nan = F.when(F.col("emp_id") == 1, float("nan")).alias("rating")
