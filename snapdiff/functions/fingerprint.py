@@ -73,8 +73,9 @@ def framed(c: Column, dt: T.DataType) -> Column:
             F.lit("M"), F.size(c).cast("string"), F.lit(":"), F.array_join(F.array_sort(entries), "")
         )
     else:
+        # Outside a condition, Spark computes the text once for both of its uses.
         t = canonical_text(c, dt)
-        enc = F.concat(F.length(t).cast("string"), F.lit(":"), t)
+        return F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit(NULL_MARK))
     return F.when(c.isNull(), F.lit(NULL_MARK)).otherwise(enc)
 
 

@@ -71,6 +71,24 @@ def test_stream_diff_and_restart(spark, prev, workdir):
     assert spark.read.parquet(out).select("batch_no", "load_timestamp").distinct().count() >= 3
 
 
+def test_a_stream_index_moves_the_versions_of_few_keys_without_a_shuffle(spark, workdir, monkeypatch):
+    from snapdiff.operators import diff as module
+
+    src = os.path.join(workdir, "feed")
+    stage(spark, src, {1: [(1, ts(2), 1, name, ts(1)) for name in "abcdx"] + [(1, ts(2), 2, "b", ts(1)), (1, ts(2), 2, "x", ts(1))]})
+    rows = [(1, name, ts(1)) for name in "abccd"] + [(2, "a", ts(1)), (2, "b", ts(1)), (3, "a", ts(1))]
+    several = spark.createDataFrame(rows, "emp_id bigint, name string, updated_at timestamp")
+    plans, keep = [], module.stored
+    monkeypatch.setattr(module, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    labelled = label_feed(stream(spark, src), several, "emp_id", carry=["batch_no"], drop=["ingested_at"])
+    assert "BroadcastHashJoin" in plans[-1] and "hashpartitioning" not in plans[-1]
+    out = os.path.join(workdir, "out")
+    write_append(labelled, out, os.path.join(workdir, "ck")).awaitTermination()
+    got = Counter((r.emp_id, r.name, r.cdc_flag) for r in spark.read.parquet(out).collect())
+    assert got == Counter({(1, "a", "NC"): 1, (1, "a", "U"): 4, (1, "b", "NC"): 1, (1, "b", "U"): 4, (1, "c", "NC"): 2, (1, "c", "U"): 3,
+                           (1, "d", "NC"): 1, (1, "d", "U"): 4, (1, "x", "U"): 5, (2, "b", "NC"): 1, (2, "b", "U"): 1, (2, "x", "U"): 2})
+
+
 def test_first_copies_across_and_within_batches(spark, workdir):
     src = os.path.join(workdir, "feed")
     stage(spark, src, {
